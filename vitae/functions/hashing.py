@@ -22,6 +22,10 @@ def minhash_value(i: int, item) -> Column:
 def minhash_signature(items, num_hashes: int = NUM_HASHES) -> Column:
     """Array of ``num_hashes`` minima of ``h_i`` over a non-empty item array."""
     items = as_col(items)
-    return F.array(
-        *[F.array_min(F.transform(items, lambda x, i=i: minhash_value(i, x))) for i in range(num_hashes)]
-    )
+
+    def hash_with(i):
+        # transform() treats a two-argument lambda as (element, index), so
+        # the hash number is bound by this closure instead.
+        return lambda x: minhash_value(i, x)
+
+    return F.array(*[F.array_min(F.transform(items, hash_with(i))) for i in range(num_hashes)])
