@@ -191,11 +191,11 @@ def exact_nearest_by(events: DataFrame, kind: str, by=("month",)) -> DataFrame:
     return exact_nearest(sets, by).select(*by, "person", "most_similar_person", "jaccard")
 
 
-def approx_nearest_by(events: DataFrame, kind: str, by=("month",), num_hashes: int = 12) -> DataFrame:
+def approx_nearest_by(events: DataFrame, kind: str, by=("month",), num_hashes: int = 20) -> DataFrame:
     """A near-best peer with its exact Jaccard, from MinHash candidates only.
 
-    Twelve hash positions (the report uses five) give, on the sample tables,
-    over 98% of people a candidate and over 96% of them their best possible
+    Twenty hash positions (the report uses five) give, on the sample tables,
+    about 98% of people a candidate and over 96% of them their best possible
     score; only candidate pairs are ever scored.
     """
     by = list(by)
