@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vitae.functions.hashing import NUM_HASHES, minhash_signature
 from vitae.operators.events import latest_state
+from vitae.session import materialize
 
 KINDS = ("skills", "companies")
 
@@ -140,6 +141,7 @@ def _nearest_via_sets(sets: DataFrame, by, candidates) -> DataFrame:
     to scored pairs ``(by, kind, person, other, jaccard)`` between them.
     """
     keys = [*by, "kind"]
+    sets = materialize(sets)
     # The two smallest members of each distinct set; the limit is applied
     # before the shuffle, so a very common set forwards two rows per task.
     ranked = sets.withColumn(

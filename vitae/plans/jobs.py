@@ -14,11 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vitae.functions.dates import iso_day
 
 from vitae.operators import counts, events as ev, publish, quality, ranking, search, similarity, snapshot, tenure
 from vitae.operators.sketch import count_min_estimates
 from vitae.plans import reports, store
-from vitae.schemas import MONTHLY_INDEX, SNAPSHOT_COLUMNS, YEARLY_INDEX
+from vitae.schemas import MONTHLY_INDEX, SNAPSHOT_COLUMNS, YEARLY_INDEX, YEARLY_REPORT
 from vitae.session import fresh_path
 from vitae.sinks.tables import read_keyed_partitions, write_keyed_partitions, write_version
 from vitae.sources import dumps as dump_source
@@ -233,9 +236,6 @@ def yearly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = reports.yearly_report(_events(spark, data_dir, list(EVENT_COLUMNS)))
     path = fresh_path(spark, YEARLY_INDEX)
     write_keyed_partitions(yearly, path, "year")
-    from vitae.schemas import YEARLY_REPORT
-    from pyspark.sql import types as T
-
     schema = T.StructType([f for f in YEARLY_REPORT.fields if f.name != "year"] + [YEARLY_REPORT["year"]])
     return read_keyed_partitions(spark, path, schema).select(*YEARLY_REPORT.fieldNames())
 
@@ -250,8 +250,6 @@ def report_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store new monthly reports over the stored ones, replacing only their months."""
-    from pyspark.sql import types as T
-
     new_docs = reports.report_json(reports.monthly_report(_events(spark, data_dir, list(EVENT_COLUMNS))))
     stored, fresh = store.report_table_rows(tables.stored_reports(spark, data_dir), new_docs, MONTHLY_INDEX)
     path = fresh_path(spark, MONTHLY_INDEX)
@@ -351,7 +349,7 @@ def keyed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = ev.latest_state(_events(spark, data_dir, ["event_seq", "person_id", "name", "current_status", "new_skill", "last_update"]))
     updates = latest.select(
         "person_id", "name", "current_status", "new_skill",
-        F.date_format(ev.iso_day("last_update"), "yyyy-MM-dd").alias("last_update"),
+        F.date_format(iso_day("last_update"), "yyyy-MM-dd").alias("last_update"),
     )
     supplied = {"name", "current_status", "new_skill", "last_update"}
     merged = store.keyed_upsert(_docs(spark, data_dir), updates, supplied)

@@ -18,6 +18,7 @@ from vitae.operators.events import dated, latest_state
 from vitae.operators.ranking import best_by_companies, best_by_skills
 from vitae.operators.similarity import item_sets_of_latest, minhash_nearest
 from vitae.schemas import MONTHLY_INDEX, MONTHLY_REPORT, YEARLY_INDEX, report_schema
+from vitae.session import materialize
 
 REPORT_EVENT_COLUMNS = ("event_seq", "person_id", "last_update", "skills_after", "companies")
 
@@ -43,7 +44,9 @@ def period_report(events: DataFrame, grain: str = "month", k_skills: int = 20, k
     companies = _ranked_list(top_companies(ev, by, k_companies), grain, "company").withColumnRenamed(
         "_list", "companies_people_count"
     )
-    latest = latest_state(ev, by)
+    # One row per person and period, read by the winners and both similarity
+    # kinds: computed once.
+    latest = materialize(latest_state(ev, by))
     sets = item_sets_of_latest(latest, by)
     nearest = minhash_nearest(sets, by)
     by_company = _neighbour_list(nearest.filter(F.col("kind") == "companies"), grain).withColumnRenamed(

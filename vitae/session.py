@@ -56,3 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that several branches of one plan read (per-person
+    latest states, item sets): they are computed and scanned once instead of
+    once per branch, and a lost executor re-reads them instead of recomputing.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
