@@ -4,7 +4,7 @@ A file is readable when its body, after an optional leading byte-order mark
 and surrounding white space, is exactly one JSON array. Each array element
 that is a JSON object becomes one typed event row; unreadable files are
 listed in a quarantine frame instead of failing the job. Files are parsed
-in parallel, one row per file, so no file passes through the driver.
+in parallel, one row per file, so no file passes through the Spark driver.
 """
 
 from __future__ import annotations
