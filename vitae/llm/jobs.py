@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitae.llm import bpe, exact_dedup, mixing, url_filter
+from vitae.llm import bpe, exact_dedup, mixing, near_dedup, url_filter
 from vitae.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near-duplicates by two-word shingles, and whether it stays."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), words=2)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
