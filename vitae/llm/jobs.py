@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitae.llm import bpe, exact_dedup, mixing, near_dedup, url_filter
+from vitae.llm import bpe, exact_dedup, mixing, near_dedup, repeats, url_filter
 from vitae.sources.tables import read_table
 
 
@@ -41,3 +41,9 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats a 400-byte string, with a digest of what is left."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"), 400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
