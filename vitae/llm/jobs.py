@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitae.llm import bpe, exact_dedup, mixing, near_dedup, repeats, url_filter
+from vitae.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeats, url_filter, vector_search
 from vitae.sources.tables import read_table
 
 
@@ -47,3 +47,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats a 400-byte string, with a digest of what is left."""
     found = repeats.remove_repeats(read_table(spark, data_dir, "documents"), 400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others."""
+    return vector_search.top_scores(read_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a classifier that learns from the labelled ones."""
+    return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
