@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitae.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeats, url_filter, vector_search
+from vitae.llm import bpe, exact_dedup, language, mixing, near_dedup, personal_data, quality, repeats, url_filter, vector_search
 from vitae.sources.tables import read_table
 
 
@@ -57,3 +57,20 @@ def best_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by a classifier that learns from the labelled ones."""
     return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's language from its text, markup, address suffix and host."""
+    return language.identify_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: strict matches by kind, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    kinds = F.transform("base_spans", lambda s: s.kind)
+    counts = [
+        F.array_size(F.filter(kinds, lambda kind: kind.eqNullSafe(F.lit(k)))).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(personal_data.KINDS)
+    ]
+    base = F.sha2(personal_data.span_text(F.col("base_spans")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, personal_data.span_text(F.col("spans")).alias("spans"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vitae.llm.tables import written
 
-BLOCK, LEAF, MAX_CENTRES = 4096, 64, 1024
+BLOCK, LEAF, MAX_CENTRES = 4096, 256, 1024
 
 
 class Node:
@@ -50,13 +50,14 @@ def highest_score(a: Node, b: Node) -> float:
     return float(a.centre @ b.centre) + a.radius * b.norm + b.radius * a.norm + a.radius * b.radius
 
 
-def search_block(queries, query_ids, vectors, ids, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` scores and ids per query (id -1: none), where scores below ``floor`` may be missing."""
-    scores, found = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1, np.int64)
+def search_block(queries, query_ids, vectors, ids, k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``k`` scores and ids per query (id -1: none), where scores below a query's floor are left out."""
+    # Scores are whole numbers, so half a point below the floor lets ties in.
+    scores, found = np.repeat(floors[:, None] - 0.5, k, axis=1), np.full((len(queries), k), -1, np.int64)
     pairs = [(Node(queries, np.arange(len(queries))), Node(vectors, np.arange(len(vectors))))]
     while pairs:
         a, b = pairs.pop()
-        if highest_score(a, b) + 1e-3 < max(floor, scores[a.points, -1].min()):
+        if highest_score(a, b) + 1e-3 < scores[a.points, -1].min():
             continue
         if a.children and (a.radius >= b.radius or not b.children):
             pairs += [(child, b) for child in a.children]
@@ -66,10 +67,12 @@ def search_block(queries, query_ids, vectors, ids, k: int, floor: float) -> tupl
         else:
             new = queries[a.points] @ vectors[b.points].T
             new[query_ids[a.points][:, None] == ids[b.points][None, :]] = -np.inf
-            both = np.concatenate([scores[a.points], new], axis=1)
-            names = np.concatenate([found[a.points], np.broadcast_to(ids[b.points], new.shape)], axis=1)
+            better = (new >= scores[a.points, -1:]).any(axis=1)
+            rows, new = a.points[better], new[better]
+            both = np.concatenate([scores[rows], new], axis=1)
+            names = np.concatenate([found[rows], np.broadcast_to(ids[b.points], new.shape)], axis=1)
             best = np.lexsort((names, -both), axis=-1)[:, :k]
-            scores[a.points], found[a.points] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+            scores[rows], found[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
     found[scores == -np.inf] = -1
     return scores, found
 
@@ -114,7 +117,9 @@ def _search(k: int):
             for row in batch.to_pylist():
                 query_ids, ids = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids"))
                 queries, vectors = _vectors(row["queries"], len(query_ids)), _vectors(row["vectors"], len(ids))
-                scores, found = search_block(queries, query_ids, vectors, ids, k, row["floor"])
+                known = {f["query_id"]: f["kth"] for f in row["floors"] or ()}
+                floors = np.array([known.get(q, -math.inf) for q in query_ids.tolist()])
+                scores, found = search_block(queries, query_ids, vectors, ids, k, floors)
                 real = found >= 0
                 names = np.broadcast_to(query_ids[:, None], found.shape)[real]
                 columns = [np.full(len(names), row["query_block"]), names, found[real], scores[real].astype(np.int64)]
@@ -164,15 +169,21 @@ def top_scores(embeddings: DataFrame, every: int = 20, k: int = 20, scale: float
     bounds = written(bounds.select("query_block", "block", highest.alias("highest")), "block-bounds")
 
     found = "query_block long, query_id long, vec_id long, score long"
-    columns = ["query_block", "query_ids", "queries", "ids", "vectors", "floor"]
-
-    def searched(pairs: DataFrame, name: str) -> DataFrame:
-        return written(pairs.join(asked, "query_block").join(data, "block").select(*columns).repartition(F.rand(1)).mapInArrow(_search(k), found), name)
-
-    home = searched(bounds.where("query_block = block").withColumn("floor", F.lit(-math.inf)), "home-scores")
-    kth = home.groupBy("query_block", "query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(-math.inf).alias("kth"))
-    floors = kth.groupBy("query_block").agg(F.min("kth").alias("floor"))
-    rest = bounds.where("query_block <> block").join(floors, "query_block", "left").fillna(-math.inf, ["floor"]).where("highest + 1e-3 >= floor")
-    everything = home.union(searched(rest, "other-scores"))
+    columns = ["query_block", "query_ids", "queries", "ids", "vectors", "floors"]
+
+    def searched(pairs: DataFrame, known: DataFrame, name: str) -> DataFrame:
+        full = pairs.join(known, "query_block", "left").join(asked, "query_block").join(data, "block")
+        return written(full.select(*columns).repartition(F.rand(1)).mapInArrow(_search(k), found), name)
+
+    nothing = "query_block long, floors array<struct<query_id: long, kth: double>>"
+    home = searched(bounds.where("query_block = block"), rows.sparkSession.createDataFrame([], nothing), "home-scores")
+    kth = home.groupBy("query_block", "query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").cast("double").alias("kth")).where(F.col("n") == k)
+    # A block's queries are at most some thousand.
+    known = kth.groupBy("query_block").agg(F.collect_list(F.struct("query_id", "kth")).alias("floors"), F.count(F.lit(1)).alias("full"), F.min("kth").alias("worst"))
+    known = written(known.join(asked.select("query_block", (F.octet_length("query_ids") / 8).alias("queries")), "query_block"), "floors")
+    worst = known.select("query_block", F.when(F.col("full") == F.col("queries"), F.col("worst")).alias("worst"))
+    rest = bounds.where("query_block <> block").join(worst, "query_block", "left").where("worst is null or highest + 1e-3 >= worst")
+    rest = searched(rest.select("query_block", "block"), known.select("query_block", "floors"), "other-scores")
+    everything = home.union(rest)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return everything.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
