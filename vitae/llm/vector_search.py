@@ -34,14 +34,17 @@ class Node:
         self.points, self.children = points, []
         if len(points) <= LEAF or self.radius == 0:
             return
-        # Each child covers what lies within a shrinking distance of its first point.
+        # Each child covers what lies within a shrinking distance of its first point. Points that
+        # 32 such children leave over are far from all others, and are kept in plain leaves.
         reach = min(reach or math.inf, self.radius) * 0.8
         left, small = np.arange(len(points)), []
-        while len(left):
+        for _ in range(32):
+            if not len(left):
+                break
             near = ((own[left] - own[left[0]]) ** 2).sum(axis=1) <= reach**2
             group, left = left[near], left[~near]
             small.append(group) if len(group) < LEAF // 4 else self.children.append(Node(vectors, points[group], reach))
-        loose = np.concatenate(small) if small else left
+        loose = np.concatenate([*small, left])
         self.children += [Node(vectors, points[part], reach) for part in np.array_split(loose, -(-len(loose) // LEAF)) if len(part)]
 
 
