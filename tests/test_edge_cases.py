@@ -138,3 +138,14 @@ def test_snapshot_ignores_arrival_order(ev):
     reversed_order = ev.withColumn("event_seq", F.when(F.col("event_seq") == 1, 2).when(F.col("event_seq") == 2, 1).otherwise(F.col("event_seq")))
     doc = snapshot.snapshot_from_events(reversed_order, AS_OF).filter("person_id = 'p1'").collect()[0]
     assert doc.last_update == "2023-01-20"
+
+
+def test_searches_return_every_match_by_default(spark):
+    from vitae.operators.search import search_profiles
+
+    docs = spark.range(150).selectExpr(
+        "concat('p', id) person_id", "'n' name", "'t' profile_text", "'s' current_status", "'2023-01-01' last_update", "'k' new_skill",
+        "array(named_struct('company_name', 'Acme', 'date_from', '2020-01-01', 'date_to', '2021-01-01')) experiences",
+        "array('a') skills_before_list", "array('a') skills_after_list",
+    )
+    assert search_profiles(docs, company="acme").count() == 150

@@ -80,3 +80,25 @@ def test_publish_round_trip(spark, data_root):
     back = published.select("event_seq", F.from_json("msg_value", RAW_EVENT).alias("e")).select("event_seq", "e.*")
     original = events.filter(F.col("person_id").isNotNull()).select(*[f.name for f in EVENT.fields])
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_only_one_whole_json_object_is_an_event(spark):
+    from vitae.functions.json import is_json_object, typed_event_columns, variant_fields
+
+    # Deliberately broken texts, made up for this test.
+    texts = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", "[]", "null", "", None, "{}", ' {"a":1} ']
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    assert {r.i for r in df.where(is_json_object("t")).collect()} == {8, 9}
+    wrong = '{"skills_after":["x",42],"companies":[{"company_name":5,"date_from":"2020-01-01"}]}'
+    typed = spark.createDataFrame([(wrong,)], "t string").select(variant_fields("t").alias("v")).select(*typed_event_columns("v")).first()
+    assert typed.skills_after == ["x", None]
+    assert tuple(typed.companies[0]) == (None, "2020-01-01", None)
+
+
+def test_export_file_holds_exactly_one_array(spark):
+    from vitae.sources.dumps import scan_dumps
+
+    files = [("a", '[{"person_id":"x"}] [1]'), ("b", "[]"), ("c", '﻿ [{"person_id":"x"},3]'), ("d", '{"x":[]}'), ("e", ""), ("f", "[1]")]
+    events, unreadable = scan_dumps(spark.createDataFrame(files, "file_name string, body string"))
+    assert [(r.file_name, r.pos) for r in events.collect()] == [("c", 0)]
+    assert {r.file_name for r in unreadable.collect()} == {"a", "d", "e"}

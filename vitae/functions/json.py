@@ -15,12 +15,22 @@ from vitae.schemas import ARRAY_FIELDS, JOBS, RAW_EVENT_FIELDS, STRING_FIELDS
 # from_json schema reading each top-level event key as a VARIANT.
 VARIANT_EVENT_DDL = ", ".join(f"`{f}` VARIANT" for f in RAW_EVENT_FIELDS)
 
-_JOBS_DDL = JOBS.simpleString()
+
+def single_json(text) -> Column:
+    """The VARIANT of a text that is exactly one valid JSON value, else null.
+
+    The text is parsed as the first of two array elements. Anything after its
+    value, or a second value, moves the marker from the second place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), as_col(text), F.lit(',"~end"]')))
+    second = F.try_variant_get(pair, "$[1]", "string")
+    alone = second.eqNullSafe(F.lit("~end")) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json_object(c) -> Column:
     """True when the text is a valid JSON object; false for null or other JSON."""
-    return F.json_object_keys(as_col(c)).isNotNull()
+    return F.coalesce(json_type(single_json(c)).startswith("OBJECT"), F.lit(False))
 
 
 def json_type(v) -> Column:
@@ -34,9 +44,19 @@ def typed_field(v, name: str) -> Column:
     kind = json_type(v)
     if name in STRING_FIELDS:
         return F.when(kind == "STRING", F.variant_get(v, "$", "string"))
+    elements = F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
     if name in ARRAY_FIELDS:
-        return F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<string>"))
-    return F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", _JOBS_DDL))
+        return F.transform(elements, _text)
+    return F.transform(elements, _job)
+
+
+def _text(v) -> Column:
+    return F.when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def _job(v) -> Column:
+    fields = [_text(F.try_variant_get(v, f"$.{f.name}", "variant")).alias(f.name) for f in JOBS.elementType.fields]
+    return F.when(json_type(v).startswith("OBJECT"), F.struct(*fields))
 
 
 def variant_fields(text) -> Column:

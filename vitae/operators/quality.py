@@ -49,8 +49,8 @@ def feed_summary(events: DataFrame) -> DataFrame:
 
 def array_coverage(events: DataFrame) -> DataFrame:
     """Events with and without skills and employers (a null element counts as one)."""
-    with_skills = F.coalesce(F.size("skills_after"), F.lit(0)) > 0
-    with_companies = F.coalesce(F.size("companies"), F.lit(0)) > 0
+    with_skills = F.coalesce(F.array_size("skills_after"), F.lit(0)) > 0
+    with_companies = F.coalesce(F.array_size("companies"), F.lit(0)) > 0
     return events.agg(
         _count_if(with_skills).alias("with_skills"),
         _count_if(~with_skills).alias("without_skills"),
@@ -61,7 +61,7 @@ def array_coverage(events: DataFrame) -> DataFrame:
 
 def _job_values(field: str, cond) -> F.Column:
     """Number of job elements whose ``field`` satisfies ``cond``."""
-    return F.coalesce(F.size(F.filter("companies", lambda j: cond(j[field]))), F.lit(0))
+    return F.coalesce(F.array_size(F.filter("companies", lambda j: cond(j[field]))), F.lit(0))
 
 
 def _present(c):
@@ -93,7 +93,7 @@ def snapshot_checks(docs: DataFrame) -> DataFrame:
     """One row validating a stored snapshot's identity, job dates and placeholders."""
 
     def in_jobs(cond):
-        return F.coalesce(F.size(F.filter("experiences", cond)), F.lit(0))
+        return F.coalesce(F.array_size(F.filter("experiences", cond)), F.lit(0))
 
     per_doc = docs.select(
         "person_id",

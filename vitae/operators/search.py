@@ -92,7 +92,7 @@ def narrow_experiences(docs: DataFrame, company=None, date_from=None, date_to=No
     if predicate is None:
         return docs
     narrowed = docs.withColumn("experiences", F.filter("experiences", predicate))
-    return narrowed.filter(F.size("experiences") > 0)
+    return narrowed.filter(F.array_size("experiences") > 0)
 
 
 def matching_experiences(docs: DataFrame, company=None, date_from=None, date_to=None, as_of=None) -> DataFrame:
@@ -119,7 +119,7 @@ def ordered_page(df: DataFrame, key: str, size=None) -> DataFrame:
     return ordered if size is None else ordered.limit(size)
 
 
-def search_profiles(docs, company=None, skill=None, date_from=None, date_to=None, size=100, as_of=None) -> DataFrame:
+def search_profiles(docs, company=None, skill=None, date_from=None, date_to=None, size=None, as_of=None) -> DataFrame:
     """Matching documents with narrowed jobs, ordered by person_id, first ``size``."""
     found = narrow_experiences(docs, company, date_from, date_to, as_of)
     if given(skill) is not None:
@@ -127,7 +127,7 @@ def search_profiles(docs, company=None, skill=None, date_from=None, date_to=None
     return ordered_page(found.select(*SNAPSHOT_COLUMNS), "person_id", size)
 
 
-def detailed_search(docs, company=None, skill=None, date_from=None, date_to=None, size=100, as_of=None) -> DataFrame:
+def detailed_search(docs, company=None, skill=None, date_from=None, date_to=None, size=None, as_of=None) -> DataFrame:
     """One row per distinct matching job of the first ``size`` matching people.
 
     The skill test lower-cases stored skills without stripping them.
@@ -163,7 +163,7 @@ def detailed_search(docs, company=None, skill=None, date_from=None, date_to=None
         "date_to",
         day_count_label(start, end).alias("duration"),
         "skills_after_list",
-        F.coalesce(F.size("skills_after_list"), F.lit(0)).cast("int").alias("skills_count"),
+        F.coalesce(F.array_size("skills_after_list"), F.lit(0)).cast("int").alias("skills_count"),
     )
 
 

@@ -51,7 +51,7 @@ def item_sets_of_latest(latest: DataFrame, by=("month",)) -> DataFrame:
     skills = latest.select(*by, F.lit("skills").alias("kind"), "person_id", _clean(F.col("skills_after")).alias("items"))
     names = F.transform("companies", lambda j: j["company_name"])
     companies = latest.select(*by, F.lit("companies").alias("kind"), "person_id", _clean(names).alias("items"))
-    return skills.unionByName(companies).filter(F.size("items") > 0)
+    return skills.unionByName(companies).filter(F.array_size("items") > 0)
 
 
 def item_vocabulary(sets: DataFrame, by=("month",)) -> DataFrame:
@@ -80,8 +80,8 @@ def minhash_signatures(sets: DataFrame, by=("month",), num_hashes: int = NUM_HAS
 
 def jaccard(a, b) -> Column:
     """|A ∩ B| / |A ∪ B| of two distinct, null-free arrays (one intersection, no union)."""
-    shared = F.size(F.array_intersect(a, b))
-    return (shared / (F.size(a) + F.size(b) - shared)).cast("double")
+    shared = F.array_size(F.array_intersect(a, b))
+    return (shared / (F.array_size(a) + F.array_size(b) - shared)).cast("double")
 
 
 def _bucket_pairs(members: DataFrame, by, id_col: str, num_hashes: int) -> DataFrame:
@@ -126,7 +126,7 @@ def _shared_item_pairs(reps: DataFrame, by) -> DataFrame:
     aggregated with map-side combining.
     """
     keys = [*by, "kind"]
-    occ = reps.select(*keys, "rep", F.size("items").alias("n"), F.explode("items").alias("item"))
+    occ = reps.select(*keys, "rep", F.array_size("items").alias("n"), F.explode("items").alias("item"))
     other = occ.select(*keys, "item", F.col("rep").alias("other"), F.col("n").alias("other_n"))
     joined = occ.join(other, [*keys, "item"]).filter(F.col("rep") != F.col("other"))
     shared = joined.groupBy(*keys, "rep", "other", "n", "other_n").agg(F.count(F.lit(1)).alias("shared"))

@@ -407,7 +407,7 @@ def replay_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export events replayed as keyed messages in producer order, written to a folder."""
     events, _ = dump_source.scan_dumps(tables.dumps(spark, data_dir))
     out = publish.replay_messages(events)
-    return _versioned(spark, out, "replayed")
+    return _versioned(spark, out.orderBy("replay_rank"), "replayed")
 
 
 def first_events_by_person_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,5 +41,6 @@ def read_keyed_partitions(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def create_keyed_table(spark: SparkSession, path: str, schema, key: str) -> None:
+    """Make an empty partitioned table at ``path`` unless one is there."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(key).parquet(path)

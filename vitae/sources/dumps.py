@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitae.functions.json import json_type, typed_field
+from vitae.functions.json import json_type, single_json, typed_field
 from vitae.schemas import RAW_EVENT_FIELDS
 
 # Leading byte-order mark, then JSON white space at either end.
@@ -21,8 +21,8 @@ _EDGES = r"^\x{FEFF}?[ \t\r\n]+|^\x{FEFF}|[ \t\r\n]+$"
 
 def _array_elements(dumps: DataFrame) -> DataFrame:
     body = F.regexp_replace("body", _EDGES, "")
-    shaped = body.startswith("[") & body.endswith("]")
-    elements = F.when(shaped, F.from_json(body, "array<variant>"))
+    value = single_json(body)
+    elements = F.when(json_type(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
     return dumps.select("file_name", elements.alias("_elements"))
 
 
