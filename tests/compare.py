@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("profile_messages", "profile_events", "profile_dumps", "snapshot_docs", "stored_reports")
+TABLES = ("profile_messages", "profile_events", "profile_dumps", "snapshot_docs", "stored_reports", "event_log", "profile_archive")
 
 
 def normalize(value):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fixtures import AS_OF, edge_events
 from vitae.operators import counts, events, publish, ranking, search, similarity, snapshot, tenure
+from vitae.plans import reports
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +150,35 @@ def test_searches_return_every_match_by_default(spark):
         "array('a') skills_before_list", "array('a') skills_after_list",
     )
     assert search_profiles(docs, company="acme").count() == 150
+
+
+def test_archived_and_logged_events_merge_into_one_snapshot(spark):
+    event = (
+        "person_id string, name string, new_skill string, last_update string, profile_text string, current_status string, "
+        "skills_before array<string>, skills_after array<string>, "
+        "companies array<struct<company_name string, date_from string, date_to string>>"
+    )
+
+    def record(person, day, skill, text="t"):
+        return (person, "n", skill, day, text, "s", None, [skill], [("Acme", f"20{len(skill)}0-01-01", "2022-01-01")])
+
+    archived = spark.createDataFrame(
+        [("f1", 0, *record("a", "2023-05-01", "go")), ("f1", 1, *record("b", "2023-01-01", "go")), ("f2", 0, *record("c", None, "old"))],
+        "file_name string, pos int, " + event,
+    )
+    logged = spark.createDataFrame(
+        [(0, 1, *record("a", "2023-04-01", "sql")), (0, 2, *record("b", "2023-01-01", "sql")), (0, 2, *record("b", "2023-01-01", "sql")), (1, 2, *record("c", None, "new", "u"))],
+        "topic_partition long, msg_offset long, " + event,
+    )
+    docs = {r.person_id: r for r in snapshot.snapshot_from_events(snapshot.ordered_events(archived, logged), "2024-01-01").collect()}
+    assert docs["a"].last_update == "2023-05-01" and docs["a"].new_skill == "go"
+    assert len(docs["b"].experiences) == 2 and docs["b"].skills_after_list == ["go"]
+    assert docs["c"].new_skill == "new"
+
+
+def test_yearly_lookup_reads_whole_numbers(spark):
+    bodies = ['{"year": 2021}', '{"year": "2021"}', '{"year": 2021.5}', '{"year": true}', "{}", '{"year": " 2021"}']
+    stored = spark.createDataFrame([(str(k), "people_yearly_stats", b) for k, b in enumerate(bodies)], "doc_id string, index_name string, body string")
+    years = [r.year for r in reports.yearly_lookup(stored, numbers=True).collect()]
+    assert years == ["2021", "2021", None, None, None, " 2021"]
+    assert [r.doc_id for r in reports.yearly_lookup(stored, "2021", numbers=True).collect()] == ["0", "1"]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from vitae.operators.counts import top_skills
 from vitae.operators.events import dated
 from vitae.operators.snapshot import snapshot_from_events
-from vitae.plans.reports import monthly_report
+from vitae.plans.reports import monthly_report, neighbour_edges, report_summary
+from vitae.schemas import MESSAGE
 from vitae.sources.messages import accepted_events
 from vitae.streaming import jobs as streams
 from vitae.streaming.source import topic_records
@@ -78,3 +79,38 @@ def test_stream_snapshot_equals_batch(spark, split_topic, tmp_path):
     got = streams.current_snapshot(spark, layout)
     assert got.count() == got.select("person_id").distinct().count()
     assert rows(got) == rows(expected)
+
+
+def test_stream_report_tables_equal_batch(spark, split_topic, tmp_path):
+    messages, root = split_topic
+    layout = _run_in_two_goes(spark, root, tmp_path, streams.start_report_tables)
+    summary, edges = streams.current_report_tables(spark, layout)
+    events = accepted_events(messages)
+    assert rows(summary) == rows(report_summary(events))
+    assert rows(edges) == rows(neighbour_edges(events))
+
+
+def test_report_tables_of_a_topic_without_dated_events_are_empty(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    # A made-up record without a readable day.
+    value = '{"person_id": "a", "companies": [], "date": "yesterday", "last_update": "yesterday"}'
+    spark.createDataFrame([(1, 0, "a", value, None)], MESSAGE).write.parquet(str(tmp_path / "inbox" / "part"))
+    layout = streams.Layout(str(tmp_path / "out"))
+    streams.start_report_tables(topic_records(spark, str(tmp_path / "inbox" / "part")), layout).awaitTermination()
+    assert [t.count() for t in streams.current_report_tables(spark, layout)] == [0, 0]
+
+
+def test_compaction_between_runs_changes_no_document(spark, split_topic, tmp_path):
+    messages, root = split_topic
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    layout = streams.Layout(str(tmp_path / "out"))
+    _stage(spark, root, 2, inbox)
+    streams.start_snapshot(topic_records(spark, str(inbox)), layout, AS_OF).awaitTermination()
+    compacted = streams.compact_snapshot(spark, layout, str(tmp_path / "compacted"))
+    assert rows(streams.current_snapshot(spark, compacted)) == rows(streams.current_snapshot(spark, layout))
+    sizes = [spark.read.parquet(x.path("snapshot_log")).count() for x in (compacted, layout)]
+    assert sizes[0] < sizes[1]
+    _stage(spark, root, 3, inbox)
+    streams.start_snapshot(topic_records(spark, str(inbox)), compacted, AS_OF).awaitTermination()
+    assert rows(streams.current_snapshot(spark, compacted)) == rows(snapshot_from_events(accepted_events(messages), AS_OF))

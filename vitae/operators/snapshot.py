@@ -164,4 +164,36 @@ def person_snapshot(versions: DataFrame) -> DataFrame:
 
 def snapshot_from_events(events: DataFrame, as_of=None) -> DataFrame:
     """Current documents straight from events."""
-    return person_snapshot(merge_person_versions(events, as_of))
+    return person_snapshot(merge_person_versions(events.filter(F.col("person_id").isNotNull()), as_of))
+
+
+def newest_day_events(log: DataFrame, key=("topic_partition", "msg_offset")) -> DataFrame:
+    """The logged events of each person's newest day, copies of a record once.
+
+    A person without dated events keeps them all. A snapshot of the result
+    equals one of the whole log, also after more events are added to both,
+    because only events of one day can merge into a version.
+    """
+    day = iso_day("last_update")
+    newest = log.groupBy("person_id").agg(F.max(day).alias("_newest"))
+    kept = log.join(newest, "person_id").filter(day.eqNullSafe(F.col("_newest")))
+    return kept.dropDuplicates(list(key)).select(*log.columns)
+
+
+def ordered_events(archived: DataFrame, logged: DataFrame) -> DataFrame:
+    """Archived and logged events together, with one ``event_seq`` that puts the archive first.
+
+    Archived events are ordered by ``(file_name, pos)``, logged ones by
+    ``(msg_offset, topic_partition)``, each record once.
+    """
+    columns = [c for c in archived.columns if c in logged.columns]
+
+    def placed(df, source, name, first, second):
+        place = F.struct(
+            F.lit(source).alias("source"), name.alias("file_name"), F.col(first).cast("long").alias("first"), F.col(second).cast("long").alias("second")
+        )
+        return df.select(place.alias("event_seq"), *columns)
+
+    old = placed(archived, 0, F.col("file_name"), "pos", "pos")
+    new = placed(logged.dropDuplicates(["topic_partition", "msg_offset"]), 1, F.lit(""), "msg_offset", "topic_partition")
+    return old.unionByName(new)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from vitae.functions.dates import iso_day
 
-from vitae.operators import counts, events as ev, publish, quality, ranking, search, similarity, snapshot, tenure
+from vitae.operators import counts, events as ev, publish, quality, ranking, search, similarity, snapshot, tenure, trends
 from vitae.operators.sketch import count_min_estimates
 from vitae.plans import reports, store
 from vitae.schemas import MONTHLY_INDEX, SNAPSHOT_COLUMNS, YEARLY_INDEX, YEARLY_REPORT
@@ -277,6 +277,28 @@ def yearly_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yearly_lookup(tables.stored_reports(spark, data_dir))
 
 
+def yearly_lookup_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored yearly documents, with years stored as text or as numbers."""
+    return reports.yearly_lookup(tables.stored_reports(spark, data_dir), numbers=True)
+
+
+def report_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top lists and best people of every month and year, written by period."""
+    summary = reports.report_summary(_events(spark, data_dir, list(EVENT_COLUMNS)))
+    return _versioned(spark, summary, "report_summary")
+
+
+def neighbour_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's most similar other person per month and year, written as one flat table."""
+    edges = reports.neighbour_edges(_events(spark, data_dir, list(EVENT_COLUMNS)))
+    return _versioned(spark, edges, "neighbour_edges")
+
+
+def skill_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People listing each skill per month, against the month before."""
+    return trends.skill_trends(ev.dated(_events(spark, data_dir, list(EVENT_COLUMNS))))
+
+
 # ---- search and tenure over stored documents -----------------------------
 
 
@@ -332,6 +354,11 @@ def work_duration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenure.work_duration(_docs(spark, data_dir), AS_OF)
 
 
+def employer_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people went from one employer to another."""
+    return trends.employer_moves(_docs(spark, data_dir))
+
+
 # ---- stored-table updates -------------------------------------------------
 
 
@@ -361,6 +388,19 @@ def snapshot_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _versioned(spark, store.snapshot_refresh(_docs(spark, data_dir), new), "people_snapshot")
 
 
+def snapshot_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log with each person's newest day only, written as a new version."""
+    return _versioned(spark, snapshot.newest_day_events(tables.event_log(spark, data_dir)), "event_log")
+
+
+def snapshot_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current documents from archived files and logged events; unreadable files go to a quarantine table."""
+    archived, quarantine = dump_source.scan_dumps(tables.archive(spark, data_dir))
+    quarantine.write.mode("errorifexists").parquet(fresh_path(spark, "archive_quarantine"))
+    events = snapshot.ordered_events(archived, tables.event_log(spark, data_dir))
+    return _versioned(spark, snapshot.snapshot_from_events(events, AS_OF), "people_snapshot")
+
+
 # ---- topic records and export files ---------------------------------------
 
 
@@ -463,6 +503,13 @@ def stream_monthly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.current_reports(spark, layout)
 
 
+def stream_report_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of every month and year kept from the stream, beside its edge table."""
+    layout = _layout(spark, "stream_report_tables")
+    streams.start_report_tables(table_records(spark, data_dir), layout).awaitTermination()
+    return streams.current_report_tables(spark, layout)[0]
+
+
 def stream_top_skills_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, "stream_top_skills")
     streams.start_top_skills(table_records(spark, data_dir), layout).awaitTermination()

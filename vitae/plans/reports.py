@@ -9,66 +9,104 @@ them at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitae.functions.dates import iso_day, period_of
 from vitae.functions.json import is_json_object, json_type
 from vitae.operators.counts import top_companies, top_skills
 from vitae.operators.events import dated, latest_state
 from vitae.operators.ranking import best_by_companies, best_by_skills
 from vitae.operators.similarity import item_sets_of_latest, minhash_nearest
-from vitae.schemas import MONTHLY_INDEX, MONTHLY_REPORT, YEARLY_INDEX, report_schema
+from vitae.schemas import MONTHLY_INDEX, MONTHLY_REPORT, NEIGHBOUR_EDGES, REPORT_SUMMARY, YEARLY_INDEX, report_schema
 from vitae.session import materialize
 
 REPORT_EVENT_COLUMNS = ("event_seq", "person_id", "last_update", "skills_after", "companies")
 
 
-def _ranked_list(ranked: DataFrame, period: str, item: str) -> DataFrame:
+def by_month_and_year(events: DataFrame) -> DataFrame:
+    """Each dated event twice, with ``period`` naming its month and its year."""
+    day = iso_day("last_update")
+    tagged = events.select(*REPORT_EVENT_COLUMNS, F.array(period_of(day, "month"), period_of(day, "year")).alias("_periods"))
+    return tagged.filter(day.isNotNull()).select(*REPORT_EVENT_COLUMNS, F.explode("_periods").alias("period"))
+
+
+def _ranked_list(ranked: DataFrame, item: str, name: str) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("rank", item, "count")))
-    return ranked.groupBy(period).agg(
-        F.transform(entries, lambda e: F.struct(e[item].alias(item), e["count"].alias("count"))).alias("_list")
+    return ranked.groupBy("period").agg(
+        F.transform(entries, lambda e: F.struct(e[item].alias(item), e["count"].alias("count"))).alias(name)
+    )
+
+
+def _summary(tagged: DataFrame, latest: DataFrame, k_skills: int, k_companies: int) -> DataFrame:
+    by = ["period"]
+    parts = [
+        _ranked_list(top_skills(tagged, by, k_skills), "skill", "skills_people_count"),
+        _ranked_list(top_companies(tagged, by, k_companies), "company", "companies_people_count"),
+        best_by_skills(latest, by).select("period", F.col("person_id").alias("best_person_by_skills")),
+        best_by_companies(latest, by).select("period", F.col("person_id").alias("best_person_by_company")),
+    ]
+    summary = tagged.select("period").distinct()
+    for part in parts:
+        summary = summary.join(part, "period", "left")
+    lists = {f.name: f.dataType for f in REPORT_SUMMARY.fields if f.dataType.typeName() == "array"}
+    return summary.select(
+        *[F.coalesce(F.col(c), F.array().cast(lists[c])).alias(c) if c in lists else c for c in REPORT_SUMMARY.fieldNames()]
     )
 
 
-def _neighbour_list(nearest: DataFrame, period: str) -> DataFrame:
+def _edges(latest: DataFrame) -> DataFrame:
+    nearest = minhash_nearest(item_sets_of_latest(latest, ["period"]), ["period"])
+    return nearest.select(*NEIGHBOUR_EDGES.fieldNames())
+
+
+def report_tables(tagged: DataFrame, k_skills: int = 20, k_companies: int = 10) -> tuple[DataFrame, DataFrame]:
+    """(summary, edges) of events tagged with a ``period``.
+
+    The summary has one row per period, and no list in it grows with the number
+    of people; the edges have one row per period, kind and person with a peer.
+    Each person's latest state per period feeds both and is computed once.
+    """
+    latest = materialize(latest_state(tagged, ["period"]))
+    return _summary(tagged, latest, k_skills, k_companies), _edges(latest)
+
+
+def report_summary(events: DataFrame, k_skills: int = 20, k_companies: int = 10) -> DataFrame:
+    """Top skills, top employers and the two best people of every month and year."""
+    tagged = by_month_and_year(events)
+    return _summary(tagged, materialize(latest_state(tagged, ["period"])), k_skills, k_companies)
+
+
+def neighbour_edges(events: DataFrame) -> DataFrame:
+    """Each person's most similar other person per month and year, by skills and by employers."""
+    return _edges(latest_state(by_month_and_year(events), ["period"]))
+
+
+def _neighbour_list(edges: DataFrame, kind: str, name: str) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("person", "most_similar_person")))
-    return nearest.groupBy(period).agg(entries.alias("_list"))
+    return edges.filter(F.col("kind") == kind).groupBy("period").agg(entries.alias(name))
 
 
-def period_report(events: DataFrame, grain: str = "month", k_skills: int = 20, k_companies: int = 10) -> DataFrame:
-    """One report row per period holding at least one dated event."""
-    by = [grain]
-    ev = dated(events.select(*REPORT_EVENT_COLUMNS), grain)
-    periods = ev.select(grain).distinct()
-    skills = _ranked_list(top_skills(ev, by, k_skills), grain, "skill").withColumnRenamed("_list", "skills_people_count")
-    companies = _ranked_list(top_companies(ev, by, k_companies), grain, "company").withColumnRenamed(
-        "_list", "companies_people_count"
-    )
-    # One row per person and period, read by the winners and both similarity
-    # kinds: computed once.
-    latest = materialize(latest_state(ev, by))
-    sets = item_sets_of_latest(latest, by)
-    nearest = minhash_nearest(sets, by)
-    by_company = _neighbour_list(nearest.filter(F.col("kind") == "companies"), grain).withColumnRenamed(
-        "_list", "similarity_by_company"
-    )
-    by_skills = _neighbour_list(nearest.filter(F.col("kind") == "skills"), grain).withColumnRenamed(
-        "_list", "similarity_by_skills"
-    )
-    best_skills = best_by_skills(latest, by).select(grain, F.col("person_id").alias(f"best_person_in_{grain}_by_skills"))
-    best_companies = best_by_companies(latest, by).select(
-        grain, F.col("person_id").alias(f"best_person_in_{grain}_by_company")
-    )
-    report = periods
-    for part in (skills, companies, by_company, by_skills, best_skills, best_companies):
-        report = report.join(part, grain, "left")
+def nested_report(summary: DataFrame, edges: DataFrame, grain: str) -> DataFrame:
+    """Report documents of one grain, with the edges of each period as its similarity lists."""
     schema = report_schema(grain)
-    empty = {
-        f.name: F.coalesce(F.col(f.name), F.array().cast(f.dataType))
-        for f in schema.fields
-        if f.dataType.typeName() == "array"
+    report = summary.join(_neighbour_list(edges, "companies", "similarity_by_company"), "period", "left").join(
+        _neighbour_list(edges, "skills", "similarity_by_skills"), "period", "left"
+    )
+    values = {
+        grain: F.col("period"),
+        f"best_person_in_{grain}_by_skills": F.col("best_person_by_skills"),
+        f"best_person_in_{grain}_by_company": F.col("best_person_by_company"),
     }
-    return report.select(*[empty.get(f.name, F.col(f.name)).alias(f.name) for f in schema.fields])
+    for name in ("similarity_by_company", "similarity_by_skills"):
+        values[name] = F.coalesce(F.col(name), F.array().cast(schema[name].dataType))
+    return report.select(*[values.get(c, F.col(c)).alias(c) for c in schema.fieldNames()])
+
+
+def period_report(events: DataFrame, grain: str = "month", k_skills: int = 20, k_companies: int = 10) -> DataFrame:
+    """One report row per period holding at least one dated event."""
+    tagged = dated(events.select(*REPORT_EVENT_COLUMNS), grain).withColumnRenamed(grain, "period")
+    return nested_report(*report_tables(tagged, k_skills, k_companies), grain)
 
 
 def monthly_report(events: DataFrame, k_skills: int = 20, k_companies: int = 10) -> DataFrame:
@@ -124,12 +162,22 @@ def monthly_lookup(stored: DataFrame, month=None, size=None) -> DataFrame:
     return ordered if size is None else ordered.limit(size)
 
 
-def yearly_lookup(stored: DataFrame, year=None, size=None) -> DataFrame:
-    """Stored yearly documents, optionally of one year compared as text."""
+def _whole_number(value) -> Column:
+    """The decimal digits of a whole JSON number, else null."""
+    number = F.when(json_type(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "decimal(38,9)"))
+    return F.when(number == F.floor(number), number.cast("decimal(29,0)").cast("string"))
+
+
+def yearly_lookup(stored: DataFrame, year=None, size=None, numbers: bool = False) -> DataFrame:
+    """Stored yearly documents, optionally of one year compared as text.
+
+    A year stored as a JSON number counts as missing unless ``numbers`` is set,
+    which reads a whole number as its digits.
+    """
     docs = _monthly_docs(stored, YEARLY_INDEX)
     value = F.from_json("body", "`year` VARIANT")["year"]
-    year_text = F.when(json_type(value) == "STRING", F.variant_get(value, "$", "string"))
-    docs = docs.select("doc_id", year_text.alias("year"), "body")
+    text = F.when(json_type(value) == "STRING", F.variant_get(value, "$", "string"))
+    docs = docs.select("doc_id", (F.coalesce(text, _whole_number(value)) if numbers else text).alias("year"), "body")
     if year is not None:
         docs = docs.filter(F.col("year") == F.lit(str(year)))
     ordered = docs.orderBy("doc_id")

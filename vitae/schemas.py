@@ -121,3 +121,23 @@ YEARLY_REPORT = report_schema("year")
 
 MONTHLY_INDEX = "people_monthly_analytics"
 YEARLY_INDEX = "people_yearly_stats"
+
+# The flat report tables; a period is a month (yyyy-MM) or a year (yyyy).
+REPORT_SUMMARY = T.StructType(
+    [
+        T.StructField("period", T.StringType()),
+        T.StructField("skills_people_count", T.ArrayType(SKILL_COUNT)),
+        T.StructField("companies_people_count", T.ArrayType(COMPANY_COUNT)),
+        T.StructField("best_person_by_skills", T.StringType()),
+        T.StructField("best_person_by_company", T.StringType()),
+    ]
+)
+NEIGHBOUR_EDGES = T.StructType(
+    [
+        T.StructField("period", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("person", T.StringType()),
+        T.StructField("most_similar_person", T.StringType()),
+        T.StructField("jaccard", T.DoubleType()),
+    ]
+)

@@ -26,12 +26,12 @@ def write_version(df: DataFrame, table_root: str) -> str:
     return path
 
 
-def write_keyed_partitions(df: DataFrame, path: str, key: str) -> None:
-    """Replace the partitions of ``key`` values present in ``df``; keep all others."""
+def write_keyed_partitions(df: DataFrame, path: str, *keys: str) -> None:
+    """Replace the partitions of ``keys`` values present in ``df``; keep all others."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
+        .partitionBy(*keys)
         .parquet(path)
     )
 

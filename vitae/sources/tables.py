@@ -11,6 +11,8 @@ PROFILE_EVENTS = "profile_events"
 PROFILE_DUMPS = "profile_dumps"
 SNAPSHOT_DOCS = "snapshot_docs"
 STORED_REPORTS = "stored_reports"
+EVENT_LOG = "event_log"
+PROFILE_ARCHIVE = "profile_archive"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,3 +42,11 @@ def snapshot_docs(spark: SparkSession, data_dir: str, columns=None) -> DataFrame
 
 def stored_reports(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     return read_table(spark, data_dir, STORED_REPORTS, columns)
+
+
+def event_log(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return read_table(spark, data_dir, EVENT_LOG, columns)
+
+
+def archive(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return read_table(spark, data_dir, PROFILE_ARCHIVE, columns)
