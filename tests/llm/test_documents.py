@@ -50,17 +50,37 @@ def test_exact_duplicates(spark, texts):
         assert sorted(r.doc_id for r in left.collect()) == sorted(max(g) for g in ids.values())
 
 
-def test_near_duplicates(spark, texts):
+@pytest.fixture(scope="module")
+def edited_copies():
+    """Made-up copies of one text, edited so heavily that many are unlike it but like another copy."""
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abcdeorst"), 6)) for _ in range(300)]
+    family = [list(rng.choice(words, 140))]
+    for k in range(260):
+        copy = list(family[rng.integers(len(family)) if k % 3 == 0 else 0])
+        for at in rng.choice(len(copy), rng.integers(1, 16), replace=False):
+            copy[at] = rng.choice(words) if at % 2 else f"{copy[at]}{k}"
+        family.append(copy)
+    return [" ".join(f) for f in family]
+
+
+@pytest.mark.parametrize("given", ["texts", "edited_copies"])
+def test_near_duplicates(spark, given, request):
+    texts = request.getfixturevalue(given)
     sets = []
     for t in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
         sets.append(set(zip(words, words[1:], strict=False)) or ({tuple(words)} if words else set()))
+    links = [
+        (a, b)
+        for a, one in enumerate(sets)
+        for b in range(a)
+        if one and sets[b] and 100 * len(one & sets[b]) >= 80 * len(one | sets[b])
+    ]
     component = list(range(len(texts)))
     for _ in texts:
-        for a, one in enumerate(sets):
-            for b in range(a):
-                if one and sets[b] and 100 * len(one & sets[b]) >= 80 * len(one | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
     found = near_dedup.near_duplicates(table(spark, texts), words=2).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), component[i]) for i, s in enumerate(sets)}
 

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitae.llm.components import components
@@ -137,6 +137,77 @@ def _confirmed(words: int, percent: int):
     return run
 
 
+def _differences(words: int, least: float):
+    """Elements by which each document of a group can meet a similar one, read beside the group's hub.
+
+    Similar documents share most of their differences from the hub, unless both
+    are linked with it. So one that shares ``least`` of its union with another
+    has a common element with it among any ``take`` of its own. Documents far
+    from the hub use their whole sets instead, as differences no longer help.
+    Distances between sets obey the triangle inequality, which tells whom a
+    document can meet.
+    """
+    reach, part = 1 - least, (1 - least) / (1 + least)
+
+    def rows(hub: np.ndarray, own: np.ndarray, stray: bool) -> Iterator[tuple[str, int, np.ndarray]]:
+        other = np.setxor1d(hub, own, assume_unique=True)
+        union = (len(hub) + len(own) + len(other)) / 2
+        distance = len(other) / union
+        if distance <= reach + 1e-9:
+            yield "link", 0, other[:0]
+        close = distance <= 2 * reach
+        if close or (stray and distance <= 3 * reach + 1e-9):
+            common = int(np.floor((len(other) + part * (len(hub) - len(own))) / 2 - 1e-9)) + 1
+            yield "difference", (len(other) - max(common, 1) + 1) if close else 0, other
+        if not close or stray:
+            yield "whole", 0 if close else len(own) - int(np.ceil(least * len(own) - 1e-9)) + 1, own
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, hub_set = None, None
+        for batch in batches:
+            found = []
+            for home, doc, place, text_home, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if home != hub:
+                    hub, hub_set = home, shingle_sets([(text_home or "").encode()], words)[0]
+                own = shingle_sets([(text or "").encode()], words)[0]
+                for kind, take, elements in rows(hub_set, own, place != home):
+                    # Shortened hashes can only add a meeting, never lose one.
+                    found.append((home, doc, place, kind, take, elements.astype(np.uint32).view(np.int32)))
+            columns = list(zip(*found, strict=True)) or [()] * 6
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["home", "doc_id", "place", "kind", "take", "elements"]
+            )
+
+    return run
+
+
+def _meetings(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that may be similar, of documents in one group ``home`` but different places.
+
+    ``groups`` has ``home, doc_id, place``; the document named ``home`` is the
+    hub. Each document offers its rarest elements, and those outside the hub's
+    component look for them, so a large group of unlike documents costs about
+    as many rows as it has elements, and not all its pairs.
+    """
+    involved = groups.select(F.explode(F.array("home", "doc_id")).alias("doc_id")).distinct()
+    needed = written(texts.join(involved, "doc_id"), "group-texts")
+    beside = groups.where("home <> doc_id").join(needed, "doc_id").join(needed.toDF("home", "text_home"), "home")
+    shape = "home long, doc_id long, place long, kind string, take int, elements array<int>"
+    rows = beside.select("home", "doc_id", "place", "text_home", "text").mapInArrow(_differences(words, percent / 100), shape)
+    rows = written(rows, "differences")
+    key = ["home", "kind", "element"]
+    single = rows.select("home", "doc_id", "place", "kind", "take", F.explode("elements").alias("element"))
+    counts = single.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    rarest = Window.partitionBy("home", "doc_id", "kind").orderBy("n", "element")
+    offered = single.where("take > 0").join(counts, key).withColumn("nth", F.row_number().over(rarest))
+    offered = offered.where("nth <= take and n > 1").select(*key, F.col("doc_id").alias("a"), F.col("place").alias("place_a"))
+    looking = single.where("place <> home").select(*key, F.col("doc_id").alias("b"), "place")
+    met = offered.join(looking, key).where("place_a <> place").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    hubs = rows.where("kind = 'link' and place <> home").select(F.least("home", "doc_id").alias("a"), F.greatest("home", "doc_id").alias("b"))
+    return met.union(hubs).distinct()
+
+
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of documents whose full shingle sets are similar enough."""
     side = sketches.where("n_shingles > 0").select("doc_id", "n_shingles", "registers")
@@ -157,9 +228,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     least ``percent`` hundredths of their union; linked documents form a
     component, named by its smallest ``doc_id``, which is kept. Documents with
     equal sets count as one from the start. Of each band's documents, all are
-    compared with the smallest; those that this leaves in other components are
-    then compared with the rest of the band, so no link between components
-    stays untested.
+    compared with the smallest. Those that this leaves in other components are
+    then compared with every document of the band that their differences from
+    the component's first document allow to be similar, so no link between
+    components stays untested.
 
     A null text is empty, and an empty text is linked with nothing. Rows
     without a ``doc_id`` have no component and are kept. Rows that repeat an
@@ -192,10 +264,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "pivot", "doc_id", place.alias("place"))
     home = joined.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
     placed = written(placed.join(home, "pivot", "left").withColumn("home", F.coalesce("home", "pivot")), "placed")
-    strays = placed.where("place <> home").select("band", F.col("doc_id").alias("a"), F.col("place").alias("place_a"))
-    rest = placed.where("doc_id <> pivot").select("band", F.col("doc_id").alias("b"), "place")
-    pairs = strays.join(rest, "band").where("place_a <> place").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _links(pairs.distinct(), firsts, texts, words, percent)
+    unlike = placed.where("place <> home").select("band").distinct()
+    groups = placed.join(unlike, "band").select("home", "doc_id", "place").distinct()
+    more = _links(_meetings(groups, texts, words, percent), firsts, texts, words, percent)
     joined = written(components(links.union(more)), "components")
 
     found = classes.join(joined, classes.first_id == joined.node, "left")
