@@ -141,26 +141,27 @@ def _differences(words: int, least: float):
     """Elements by which each document of a group can meet a similar one, read beside the group's hub.
 
     Similar documents share most of their differences from the hub, unless both
-    are linked with it. So one that shares ``least`` of its union with another
-    has a common element with it among any ``take`` of its own. Documents far
-    from the hub use their whole sets instead, as differences no longer help.
-    Distances between sets obey the triangle inequality, which tells whom a
-    document can meet.
+    are linked with it. If the other one is not linked, a common element is
+    among any ``take`` of a document's own, so in one order of all elements the
+    first ``take`` of both have one in common. Documents far from the hub use
+    their whole sets instead, as differences no longer help. Distances between
+    sets obey the triangle inequality, which tells whom a document can meet:
+    those that offer their elements are met by those that look for them.
     """
     reach, part = 1 - least, (1 - least) / (1 + least)
 
-    def rows(hub: np.ndarray, own: np.ndarray, stray: bool) -> Iterator[tuple[str, int, np.ndarray]]:
+    def rows(hub: np.ndarray, own: np.ndarray, stray: bool) -> Iterator[tuple[str, bool, bool, int, np.ndarray]]:
         other = np.setxor1d(hub, own, assume_unique=True)
         union = (len(hub) + len(own) + len(other)) / 2
         distance = len(other) / union
-        if distance <= reach + 1e-9:
-            yield "link", 0, other[:0]
-        close = distance <= 2 * reach
+        linked, close = distance <= reach + 1e-9, distance <= 2 * reach + 1e-9
+        if linked:
+            yield "link", True, False, 0, other[:0]
         if close or (stray and distance <= 3 * reach + 1e-9):
             common = int(np.floor((len(other) + part * (len(hub) - len(own))) / 2 - 1e-9)) + 1
-            yield "difference", (len(other) - max(common, 1) + 1) if close else 0, other
-        if not close or stray:
-            yield "whole", 0 if close else len(own) - int(np.ceil(least * len(own) - 1e-9)) + 1, own
+            yield "difference", linked, close, len(other) - max(common, 1) + 1, other
+        if not close or (stray and not linked):
+            yield "whole", linked, not close, len(own) - int(np.ceil(least * len(own) - 1e-9)) + 1, own
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, None
@@ -170,13 +171,13 @@ def _differences(words: int, least: float):
                 if home != hub:
                     hub, hub_set = home, shingle_sets([(text_home or "").encode()], words)[0]
                 own = shingle_sets([(text or "").encode()], words)[0]
-                for kind, take, elements in rows(hub_set, own, place != home):
-                    # Shortened hashes can only add a meeting, never lose one.
-                    found.append((home, doc, place, kind, take, elements.astype(np.uint32).view(np.int32)))
-            columns = list(zip(*found, strict=True)) or [()] * 6
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.list_(pa.int32())]
+                for *row, elements in rows(hub_set, own, place != home):
+                    found.append((home, doc, place, len(own), *row, elements.view(np.int64)))
+            columns = list(zip(*found, strict=True)) or [()] * 9
+            types = [*[pa.int64()] * 4, pa.string(), pa.bool_(), pa.bool_(), pa.int32(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["home", "doc_id", "place", "kind", "take", "elements"]
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                ["home", "doc_id", "place", "size", "kind", "linked", "offers", "take", "elements"],
             )
 
     return run
@@ -187,23 +188,37 @@ def _meetings(groups: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
     ``groups`` has ``home, doc_id, place``; the document named ``home`` is the
     hub. Each document offers its rarest elements, and those outside the hub's
-    component look for them, so a large group of unlike documents costs about
-    as many rows as it has elements, and not all its pairs.
+    component look for them by their own rarest, so a large group of unlike
+    documents costs about as many rows as it has elements, and not all its
+    pairs. What documents linked with the hub offer is looked for by all
+    elements, as the other side's rarest need not be among them. Of the pairs
+    that meet, those whose elements differ too much are no candidates.
     """
     involved = groups.select(F.explode(F.array("home", "doc_id")).alias("doc_id")).distinct()
     needed = written(texts.join(involved, "doc_id"), "group-texts")
     beside = groups.where("home <> doc_id").join(needed, "doc_id").join(needed.toDF("home", "text_home"), "home")
-    shape = "home long, doc_id long, place long, kind string, take int, elements array<int>"
+    shape = "home long, doc_id long, place long, size long, kind string, linked boolean, offers boolean, take int, elements array<long>"
     rows = beside.select("home", "doc_id", "place", "text_home", "text").mapInArrow(_differences(words, percent / 100), shape)
     rows = written(rows, "differences")
     key = ["home", "kind", "element"]
-    single = rows.select("home", "doc_id", "place", "kind", "take", F.explode("elements").alias("element"))
+    # Shortened hashes can only add a meeting, never lose one.
+    short = F.transform("elements", lambda e: F.shiftright(e, 32).cast("int"))
+    single = rows.select("home", "doc_id", "place", "kind", "linked", "offers", "take", F.explode(short).alias("element"))
     counts = single.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     rarest = Window.partitionBy("home", "doc_id", "kind").orderBy("n", "element")
-    offered = single.where("take > 0").join(counts, key).withColumn("nth", F.row_number().over(rarest))
-    offered = offered.where("nth <= take and n > 1").select(*key, F.col("doc_id").alias("a"), F.col("place").alias("place_a"))
-    looking = single.where("place <> home").select(*key, F.col("doc_id").alias("b"), "place")
-    met = offered.join(looking, key).where("place_a <> place").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ranked = single.join(counts, key).withColumn("nth", F.row_number().over(rarest)).where("n > 1")
+    ranked = written(ranked.withColumn("first", F.expr("nth <= take")).drop("n", "nth", "take"), "ranked")
+    offered = ranked.where("offers and first").select(*key, "linked", F.col("doc_id").alias("a"), F.col("place").alias("place_a"))
+    looking = ranked.where("place <> home and not linked")
+    to_linked = looking.where("kind = 'difference' and offers").withColumn("linked", F.lit(True))
+    looking = looking.where("first").union(to_linked).select(*key, "linked", F.col("doc_id").alias("b"), "place")
+    met = offered.join(looking, [*key, "linked"]).where("place_a <> place").select("home", "kind", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    met = written(met.distinct(), "meetings")
+    for name in "ab":
+        side = rows.select("home", "kind", F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("elements").alias(f"elements_{name}"))
+        met = met.join(side, ["home", "kind", name])
+    apart = F.array_size("elements_a") + F.array_size("elements_b") - 2 * F.array_size(F.array_intersect("elements_a", "elements_b"))
+    met = met.where(apart.cast("long") * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
     hubs = rows.where("kind = 'link' and place <> home").select(F.least("home", "doc_id").alias("a"), F.greatest("home", "doc_id").alias("b"))
     return met.union(hubs).distinct()
 
@@ -228,10 +243,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     least ``percent`` hundredths of their union; linked documents form a
     component, named by its smallest ``doc_id``, which is kept. Documents with
     equal sets count as one from the start. Of each band's documents, all are
-    compared with the smallest. Those that this leaves in other components are
-    then compared with every document of the band that their differences from
-    the component's first document allow to be similar, so no link between
-    components stays untested.
+    compared with the smallest. Those that this leaves outside the band's
+    largest component are then compared with every document of the band that
+    their differences from that component's first document allow to be similar,
+    so no link between components stays untested.
 
     A null text is empty, and an empty text is linked with nothing. Rows
     without a ``doc_id`` have no component and are kept. Rows that repeat an
@@ -260,12 +275,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = _links(stars, firsts, texts, words, percent)
     joined = written(components(links), "components")
 
-    place = F.coalesce("component", "doc_id")
-    placed = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "pivot", "doc_id", place.alias("place"))
-    home = joined.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
-    placed = written(placed.join(home, "pivot", "left").withColumn("home", F.coalesce("home", "pivot")), "placed")
-    unlike = placed.where("place <> home").select("band").distinct()
-    groups = placed.join(unlike, "band").select("home", "doc_id", "place").distinct()
+    placed = members.join(joined.toDF("doc_id", "place"), "doc_id", "left")
+    placed = written(placed.select("band", "doc_id", F.coalesce("place", "doc_id").alias("place")), "placed")
+    sizes = placed.groupBy("band", "place").agg((-F.count(F.lit(1))).alias("n"))
+    largest = sizes.groupBy("band").agg(F.min(F.struct("n", "place")).getField("place").alias("home"), F.count(F.lit(1)).alias("places"))
+    groups = placed.join(largest.where("places > 1"), "band").select("home", "doc_id", "place").distinct()
     more = _links(_meetings(groups, texts, words, percent), firsts, texts, words, percent)
     joined = written(components(links.union(more)), "components")
 
