@@ -203,11 +203,13 @@ def _meetings(groups: DataFrame, texts: DataFrame, words: int, percent: int) ->
     key = ["home", "kind", "element"]
     # Shortened hashes can only add a meeting, never lose one.
     short = F.transform("elements", lambda e: F.shiftright(e, 32).cast("int"))
-    single = rows.select("home", "doc_id", "place", "kind", "linked", "offers", "take", F.explode(short).alias("element"))
-    counts = single.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    rarest = Window.partitionBy("home", "doc_id", "kind").orderBy("n", "element")
-    ranked = single.join(counts, key).withColumn("nth", F.row_number().over(rarest)).where("n > 1")
-    ranked = written(ranked.withColumn("first", F.expr("nth <= take")).drop("n", "nth", "take"), "ranked")
+    rest = (F.array_size("elements") - F.col("take")).alias("rest")
+    single = rows.select("home", "doc_id", "place", "kind", "linked", "offers", rest, F.explode(short).alias("element"))
+    counts = single.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Elements of one document alone are its rarest, so all others can be ranked from the common end.
+    common = Window.partitionBy("home", "doc_id", "kind").orderBy(F.desc("n"), F.desc("element"))
+    ranked = single.join(counts, key).withColumn("first", F.row_number().over(common) > F.col("rest"))
+    ranked = written(ranked.drop("n", "rest"), "ranked")
     offered = ranked.where("offers and first").select(*key, "linked", F.col("doc_id").alias("a"), F.col("place").alias("place_a"))
     looking = ranked.where("place <> home and not linked")
     to_linked = looking.where("kind = 'difference' and offers").withColumn("linked", F.lit(True))
