@@ -265,7 +265,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = written(named.groupBy(*same_set).agg(F.min("doc_id").alias("first_id")), "classes")
     firsts = known.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
     firsts = written(firsts, "distinct-sketches")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").dropDuplicates(["doc_id"])
 
     width = 2 * ROWS
     bands = firsts.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"), "registers").select(
@@ -273,6 +272,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = written(bands.join(shared.select("band", "pivot"), "band"), "bands")
+    # Only documents that share a band are ever compared, so the other texts are shuffled once and left behind.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id")
+    texts = written(texts.dropDuplicates(["doc_id"]), "band-texts")
     stars = members.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _links(stars, firsts, texts, words, percent)
     joined = written(components(links), "components")
