@@ -214,10 +214,11 @@ def _meetings(groups: DataFrame, texts: DataFrame, words: int, percent: int) ->
     looking = ranked.where("place <> home and not linked")
     to_linked = looking.where("kind = 'difference' and offers").withColumn("linked", F.lit(True))
     looking = looking.where("first").union(to_linked).select(*key, "linked", F.col("doc_id").alias("b"), "place")
-    met = offered.join(looking, [*key, "linked"]).where("place_a <> place").select("home", "kind", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    met = offered.join(looking, [*key, "linked"]).where("place_a <> place")
+    met = met.select("home", "kind", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     met = written(met.distinct(), "meetings")
     for name in "ab":
-        side = rows.select("home", "kind", F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("elements").alias(f"elements_{name}"))
+        side = rows.select("home", "kind", "doc_id", "size", "elements").toDF("home", "kind", name, f"size_{name}", f"elements_{name}")
         met = met.join(side, ["home", "kind", name])
     apart = F.array_size("elements_a") + F.array_size("elements_b") - 2 * F.array_size(F.array_intersect("elements_a", "elements_b"))
     met = met.where(apart.cast("long") * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
