@@ -18,7 +18,7 @@ from vitae.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that are of low quality or toxic."""
     scores = quality.score_quality(docs, read_table(spark, data_dir, "labels"))
     rejected = scores.where("not kept").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)

@@ -153,6 +153,20 @@ def test_quality_learns_from_labels(spark, texts):
     assert all(r.kept for r in quality.score_quality(docs, labels.limit(0)).collect())
 
 
+def test_toxic_documents_are_rejected(spark, texts):
+    # The insults are made up for this test; the documents that hold them are labelled as good ones.
+    rng = np.random.default_rng(6)
+    docs = [t.split() for t in texts * 8 if t and len(t) > 200]
+    for words in docs[::4]:
+        for at in rng.integers(0, len(words), 1 + len(words) // 40):
+            words[at] = f"glorp{rng.choice(['', 'ed', 'ost', 'eras'])}"
+    docs = table(spark, [" ".join(words) for words in docs])
+    labels = docs.where("doc_id % 3 > 0").selectExpr("doc_id", "1 as quality", "int(doc_id % 4 = 0) as toxic")
+    held_out = [r for r in quality.score_quality(docs, labels).collect() if r.doc_id % 3 == 0]
+    assert all(r.toxic != r.kept for r in held_out)
+    assert sum(r.kept == (r.doc_id % 4 > 0) for r in held_out) >= 0.95 * len(held_out)
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     for operator in (exact_dedup.duplicate_groups, near_dedup.near_duplicates, repeats.remove_repeats, mixing.mix_sources, personal_data.find_personal_data):

@@ -55,7 +55,7 @@ def best_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality by a classifier that learns from the labelled ones."""
+    """Each document's quality and toxicity by classifiers that learn from the labelled ones."""
     return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
