@@ -35,6 +35,13 @@ def test_top_scores(spark):
         expected |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
     assert {tuple(r) for r in vector_search.top_scores(table).collect()} == expected
     assert vector_search.top_scores(table.limit(0)).count() == 0
+    repeated = table.union(table.where("vec_id in (20, 60)"))
+    best = {tuple(r) for r in vector_search.top_scores(repeated).where("query_id in (20, 60)").collect()}
+    # Each of the two has one more copy among the other's candidates.
+    for query, other in ((20, 60), (60, 20)):
+        rows = [(-int(real[query] @ v), i) for i, v in real.items() if i != query]
+        ranked = sorted([*rows, (-int(real[query] @ real[other]), other)])[:20]
+        assert {r for r in best if r[0] == query} == {(query, k + 1, i, -s) for k, (s, i) in enumerate(ranked)}
 
 
 def test_languages(spark):

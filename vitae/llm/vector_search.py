@@ -136,11 +136,12 @@ def top_scores(embeddings: DataFrame, every: int = 20, k: int = 20, scale: float
 
     Each component becomes ``floor(scale * x)``. Queries are the rows whose
     ``vec_id`` is divisible by ``every``; all rows but the query's own are
-    candidates. Ties go to the smaller ``vec_id``. Rows without an id, and
-    vectors that are null, empty or hold null or non-finite components, take
-    no part; shorter vectors are filled with zeros. The centres that deal
-    vectors to blocks are a sample of at most 1,024 vectors; every row is
-    searched. An empty table gives no rows.
+    candidates. Ties go to the smaller ``vec_id``. Rows that repeat an id are
+    one query, with the first of their vectors by bytes, but separate
+    candidates. Rows without an id, and vectors that are null, empty or hold
+    null or non-finite components, take no part; shorter vectors are filled
+    with zeros. The centres that deal vectors to blocks are a sample of at
+    most 1,024 vectors; every row is searched. An empty table gives no rows.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     count, width = rows.agg(F.count(F.lit(1)), F.max(F.array_size("embedding"))).first()
@@ -157,7 +158,9 @@ def top_scores(embeddings: DataFrame, every: int = 20, k: int = 20, scale: float
     keyed = written(keyed.join(numbers, ["centre", "part"]).select("block", "vec_id", "vector"), "vector-blocks")
     packed = "block long, ids binary, vectors binary, middle array<double>, radius double"
     data = written(keyed.groupBy("block").applyInArrow(_packed, packed), "data-blocks")
-    asked = keyed.where(F.pmod("vec_id", F.lit(every)) == 0).groupBy("block").applyInArrow(_packed, packed)
+    # A query that is asked twice would find each candidate twice.
+    asked = keyed.where(F.pmod("vec_id", F.lit(every)) == 0).groupBy("vec_id").agg(F.min(F.struct("vector", "block")).alias("one"))
+    asked = asked.select("one.block", "vec_id", "one.vector").groupBy("block").applyInArrow(_packed, packed)
     asked = written(asked.toDF("query_block", "query_ids", "queries", "query_middle", "query_radius"), "query-blocks")
 
     last = data.agg(F.max("block")).first()[0] or 0
