@@ -101,6 +101,14 @@ def test_repeated_bytes(spark, texts):
         assert bytes(r.kept) == np.frombuffer(data[r.doc_id], np.uint8)[~gone].tobytes()
 
 
+def test_long_repeated_strings(spark):
+    rng = np.random.default_rng(3)
+    before, after, other, passage = ("".join(rng.choice(list("abcdeorst "), n)) for n in (3000, 2000, 900, 7000))
+    docs = [before + passage + after, after + passage + other, passage[:4900]]
+    found = {r.doc_id: r.n_removed for r in repeats.remove_repeats(table(spark, docs), 5000).collect()}
+    assert found == {0: 7000, 1: 7000, 2: 0}
+
+
 def test_windows_of_frequent_keys_are_counted_one_by_one(spark, texts, monkeypatch):
     usual = {r.doc_id: r.n_removed for r in repeats.remove_repeats(table(spark, texts), 400).collect()}
     monkeypatch.setattr(repeats, "INDEX_SEGMENTS", 1)

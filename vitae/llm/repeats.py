@@ -81,16 +81,18 @@ def segments(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
 class RunLengthIndex:
     """Matching statistics of a text collection with itself, stored by runs of its transform."""
 
-    def __init__(self, data: np.ndarray):
-        """``data``: segments without repeats, each followed by the byte 255."""
+    def __init__(self, data: np.ndarray, length: int):
+        """``data``: segments without repeats for windows of ``length`` bytes, each followed by the byte 255."""
         order, hashes = self._suffix_order(data), RangeHashes(data)
         # The first suffix follows nothing, so it is a run of its own.
         before = np.where(order == 0, -1, data[order - 1].astype(np.int16))
         change = np.flatnonzero(before[1:] != before[:-1]) + 1
         heads, tails = np.r_[0, change], np.r_[change - 1, len(order) - 1]
+        # A segment is shorter than two windows, and a match reaches into two neighbouring segments at most.
+        bits = (4 * length).bit_length()
         self.samples = []
         for rows, side, edge in ((heads[1:], -1, order[0]), (tails[:-1], 1, order[-1])):
-            match = self._common(hashes, order[rows], order[rows + side], len(data))
+            match = self._common(hashes, order[rows], order[rows + side], len(data), bits)
             at, match = np.r_[order[rows], edge], np.r_[match, 0]
             by_place = np.argsort(at)
             self.samples.append((at[by_place], match[by_place]))
@@ -104,7 +106,7 @@ class RunLengthIndex:
             word = (word << np.uint64(8)) | padded[k : k + size]
         step = 8
         while True:
-            order = np.argsort(word, kind="stable")
+            order = np.argsort(word)
             ordered = word[order]
             rank = np.empty(size, np.uint64)
             rank[order] = np.cumsum(np.r_[np.uint64(1), (ordered[1:] != ordered[:-1]).astype(np.uint64)])
@@ -116,10 +118,10 @@ class RunLengthIndex:
             step *= 2
 
     @staticmethod
-    def _common(hashes: RangeHashes, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-        """The common prefix of the suffixes at ``a`` and ``b``, up to 4,095 bytes."""
+    def _common(hashes: RangeHashes, a: np.ndarray, b: np.ndarray, size: int, bits: int) -> np.ndarray:
+        """The common prefix of the suffixes at ``a`` and ``b``, as far as ``bits`` bits can count."""
         found, room = np.zeros(len(a), np.int64), size - np.maximum(a, b)
-        for bit in range(11, -1, -1):
+        for bit in range(bits - 1, -1, -1):
             longer = found + (1 << bit)
             fits = np.flatnonzero(longer <= room)
             s, e = found[fits], longer[fits]
@@ -180,7 +182,7 @@ def _spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 
 def _match_segments(length: int):
     def match(rows: list[dict]) -> pa.RecordBatch:
-        index = RunLengthIndex(np.frombuffer(b"".join(r["bytes"] + b"\xff" for r in rows), np.uint8))
+        index = RunLengthIndex(np.frombuffer(b"".join(r["bytes"] + b"\xff" for r in rows), np.uint8), length)
         found, offset = [], 0
         for row in rows:
             if row["once"]:
