@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitae.llm import bpe, exact_dedup, language, mixing, near_dedup, personal_data, quality, repeats, url_filter, vector_search
+from vitae.llm import bpe, exact_dedup, filter_audit, language, mixing, near_dedup, personal_data, quality, repeats, toxicity, url_filter, vector_search
 from vitae.sources.tables import read_table
 
 
@@ -74,3 +74,16 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     base = F.sha2(personal_data.span_text(F.col("base_spans")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity; a quarter of the labels, chosen by id, is held out to judge the scores."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels, threshold=0.3)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and what each is worth."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
