@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitae.operators.counts import top_skills
 from vitae.operators.events import dated
-from vitae.operators.snapshot import snapshot_from_events
+from vitae.operators.snapshot import newest_day_events, snapshot_from_events
 from vitae.plans.reports import monthly_report, neighbour_edges, report_summary
 from vitae.schemas import MESSAGE
 from vitae.sources.messages import accepted_events
@@ -100,17 +100,54 @@ def test_report_tables_of_a_topic_without_dated_events_are_empty(spark, tmp_path
     assert [t.count() for t in streams.current_report_tables(spark, layout)] == [0, 0]
 
 
-def test_compaction_between_runs_changes_no_document(spark, split_topic, tmp_path):
+def test_snapshot_state_keeps_newest_days_only(spark, split_topic, tmp_path):
     messages, root = split_topic
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    layout = streams.Layout(str(tmp_path / "out"))
-    _stage(spark, root, 2, inbox)
-    streams.start_snapshot(topic_records(spark, str(inbox)), layout, AS_OF).awaitTermination()
-    compacted = streams.compact_snapshot(spark, layout, str(tmp_path / "compacted"))
-    assert rows(streams.current_snapshot(spark, compacted)) == rows(streams.current_snapshot(spark, layout))
-    sizes = [spark.read.parquet(x.path("snapshot_log")).count() for x in (compacted, layout)]
-    assert sizes[0] < sizes[1]
-    _stage(spark, root, 3, inbox)
-    streams.start_snapshot(topic_records(spark, str(inbox)), compacted, AS_OF).awaitTermination()
-    assert rows(streams.current_snapshot(spark, compacted)) == rows(snapshot_from_events(accepted_events(messages), AS_OF))
+    layout = _run_in_two_goes(spark, root, tmp_path, lambda rec, lay: streams.start_snapshot(rec, lay, AS_OF))
+    log, _ = streams._snapshot_state(spark, layout)
+    expected = newest_day_events(accepted_events(messages), ["event_seq"])
+    assert log.read().count() == expected.count()
+    # Whatever the number of batches, a bucket is stored twice at most.
+    stored = spark.read.parquet(log.path).groupBy("bucket").agg(F.countDistinct("version").alias("n"))
+    assert stored.filter("n > 2").count() == 0
+
+
+@pytest.mark.parametrize("job", ["snapshot", "monthly"])
+def test_a_batch_that_runs_again_changes_nothing(spark, split_topic, tmp_path, job):
+    messages, _ = split_topic
+    layout = streams.Layout(str(tmp_path))
+    streams.create_keyed_table(spark, layout.path("monthly"), streams.MONTHLY_TABLE, "month")
+    run = streams.snapshot_batch(layout, AS_OF) if job == "snapshot" else streams.monthly_batch(layout)
+    late, early = messages.filter("msg_offset % 2 = 0"), messages.filter("msg_offset % 2 = 1")
+    # Batch 1 fails after it has written its tables, with other rows than on its second run.
+    for batch, batch_id in ((early, 0), (late.limit(40), 1), (late, 1), (early.limit(30), 2)):
+        run(batch, batch_id)
+    if job == "snapshot":
+        assert rows(streams.current_snapshot(spark, layout)) == rows(snapshot_from_events(accepted_events(messages), AS_OF))
+    else:
+        assert rows(streams.current_reports(spark, layout)) == rows(monthly_report(accepted_events(messages)))
+
+
+def test_app_stopped_between_batches_equals_one_run(spark, split_topic, tmp_path):
+    messages, root = split_topic
+    layout = _run_in_two_goes(spark, root, tmp_path, lambda rec, lay: _app(rec, lay))
+    assert rows(streams.current_snapshot(spark, layout)) == rows(snapshot_from_events(accepted_events(messages), AS_OF))
+    assert rows(streams.current_reports(spark, layout)) == rows(monthly_report(accepted_events(messages)))
+
+
+class _app:
+    """The combined application, with the waiting that single queries offer."""
+
+    def __init__(self, records, layout):
+        streams.run_app(records, layout, AS_OF)
+
+    def awaitTermination(self):
+        pass
+
+
+def test_open_jobs_keep_the_day_of_the_first_start(spark, tmp_path):
+    layout = streams.Layout(str(tmp_path))
+    # The stream was first started on this day.
+    spark.createDataFrame([(dt.date(2024, 2, 29),)], "as_of date").write.parquet(layout.path("as_of"))
+    assert streams.fixed_day(spark, layout) == dt.date(2024, 2, 29)
+    assert streams.fixed_day(spark, streams.Layout(str(tmp_path / "new"))) == dt.date.today()
+    assert streams.fixed_day(spark, layout, AS_OF) == AS_OF

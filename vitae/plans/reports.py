@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitae.functions.dates import iso_day, period_of
 from vitae.functions.json import is_json_object, json_type
-from vitae.operators.counts import top_companies, top_skills
+from vitae.operators.counts import company_occurrences, skill_occurrences, top_companies, top_k, top_skills
 from vitae.operators.events import dated, latest_state
 from vitae.operators.ranking import best_by_companies, best_by_skills
 from vitae.operators.similarity import item_sets_of_latest, minhash_nearest
@@ -38,15 +38,16 @@ def _ranked_list(ranked: DataFrame, item: str, name: str) -> DataFrame:
     )
 
 
-def _summary(tagged: DataFrame, latest: DataFrame, k_skills: int, k_companies: int) -> DataFrame:
+def _summary(periods: DataFrame, skills: DataFrame, companies: DataFrame, latest: DataFrame) -> DataFrame:
+    """One row for each of ``periods`` from its ranked skills and employers and its people's latest states."""
     by = ["period"]
     parts = [
-        _ranked_list(top_skills(tagged, by, k_skills), "skill", "skills_people_count"),
-        _ranked_list(top_companies(tagged, by, k_companies), "company", "companies_people_count"),
+        _ranked_list(skills, "skill", "skills_people_count"),
+        _ranked_list(companies, "company", "companies_people_count"),
         best_by_skills(latest, by).select("period", F.col("person_id").alias("best_person_by_skills")),
         best_by_companies(latest, by).select("period", F.col("person_id").alias("best_person_by_company")),
     ]
-    summary = tagged.select("period").distinct()
+    summary = periods.select("period").distinct()
     for part in parts:
         summary = summary.join(part, "period", "left")
     lists = {f.name: f.dataType for f in REPORT_SUMMARY.fields if f.dataType.typeName() == "array"}
@@ -55,6 +56,11 @@ def _summary(tagged: DataFrame, latest: DataFrame, k_skills: int, k_companies: i
     )
 
 
+def _event_summary(tagged: DataFrame, latest: DataFrame, k_skills: int, k_companies: int) -> DataFrame:
+    by = ["period"]
+    return _summary(tagged, top_skills(tagged, by, k_skills), top_companies(tagged, by, k_companies), latest)
+
+
 def _edges(latest: DataFrame) -> DataFrame:
     nearest = minhash_nearest(item_sets_of_latest(latest, ["period"]), ["period"])
     return nearest.select(*NEIGHBOUR_EDGES.fieldNames())
@@ -68,13 +74,32 @@ def report_tables(tagged: DataFrame, k_skills: int = 20, k_companies: int = 10)
     Each person's latest state per period feeds both and is computed once.
     """
     latest = materialize(latest_state(tagged, ["period"]))
-    return _summary(tagged, latest, k_skills, k_companies), _edges(latest)
+    return _event_summary(tagged, latest, k_skills, k_companies), _edges(latest)
+
+
+def item_counts(tagged: DataFrame) -> DataFrame:
+    """``(period, kind, item, count)``: occurrences of skills and employers, which add up across batches."""
+    by = ["period"]
+    kinds = [("skills", skill_occurrences(tagged, by), "skill"), ("companies", company_occurrences(tagged, by), "company")]
+    found = [o.select("period", F.lit(kind).alias("kind"), F.col(item).alias("item")) for kind, o, item in kinds]
+    return found[0].unionByName(found[1]).groupBy("period", "kind", "item").agg(F.count(F.lit(1)).alias("count"))
+
+
+def top_items(counts: DataFrame, kind: str, item: str, k: int) -> DataFrame:
+    """The ``k`` most frequent of ``item_counts`` of one kind per period, as ``(period, rank, item, count)``."""
+    return top_k(counts.filter(F.col("kind") == kind).withColumnRenamed("item", item), item, "count", ["period"], k)
+
+
+def report_tables_of_totals(counts: DataFrame, latest: DataFrame, k_skills: int = 20, k_companies: int = 10) -> tuple[DataFrame, DataFrame]:
+    """(summary, edges) from ``item_counts`` and everyone's latest state per period, without the events."""
+    skills, companies = top_items(counts, "skills", "skill", k_skills), top_items(counts, "companies", "company", k_companies)
+    return _summary(latest, skills, companies, latest), _edges(latest)
 
 
 def report_summary(events: DataFrame, k_skills: int = 20, k_companies: int = 10) -> DataFrame:
     """Top skills, top employers and the two best people of every month and year."""
     tagged = by_month_and_year(events)
-    return _summary(tagged, materialize(latest_state(tagged, ["period"])), k_skills, k_companies)
+    return _event_summary(tagged, materialize(latest_state(tagged, ["period"])), k_skills, k_companies)
 
 
 def neighbour_edges(events: DataFrame) -> DataFrame:

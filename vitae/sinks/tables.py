@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_version_path(table_root: str) -> str:
@@ -27,9 +28,14 @@ def write_version(df: DataFrame, table_root: str) -> str:
 
 
 def write_keyed_partitions(df: DataFrame, path: str, *keys: str) -> None:
-    """Replace the partitions of ``keys`` values present in ``df``; keep all others."""
+    """Replace the partitions of ``keys`` values present in ``df``; keep all others.
+
+    Rows are dealt out by ``keys`` first, so that few files are written; Spark splits
+    the rows of a large partition among several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(k) for k in keys])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(path)
@@ -41,6 +47,6 @@ def read_keyed_partitions(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def create_keyed_table(spark: SparkSession, path: str, schema, key: str) -> None:
+def create_keyed_table(spark: SparkSession, path: str, schema, *keys: str) -> None:
     """Make an empty partitioned table at ``path`` unless one is there."""
-    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(key).parquet(path)
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*keys).parquet(path)
