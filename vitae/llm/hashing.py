@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256).astype(np.uint64)
@@ -22,7 +23,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     size = 1 << bits
     inverse = pow(_BASE, -1, 2**64)
@@ -33,7 +34,7 @@ class RangeHashes:
     """Hashes of byte ranges of one array."""
 
     def __init__(self, data: np.ndarray):
-        powers, self.inverse = _powers(max(22, int(len(data)).bit_length()))
+        powers, self.inverse = _powers(max(20, int(len(data)).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_VALUES[data] * powers[: len(data)], out=self.sums[1:])
 
@@ -46,6 +47,13 @@ class RangeHashes:
         return mix((self.sums[size:] - self.sums[:count]) * self.inverse[:count])
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of few rows, so that few texts become Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def chunks(texts: Iterable[bytes], size: int = 1 << 21) -> Iterator[list[bytes]]:
     """``texts`` in lists of about ``size`` bytes; a longer text gets a list of its own."""
     found, total = [], 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitae.llm.components import components
-from vitae.llm.hashing import chunks, mix, shingle_sets
+from vitae.llm.hashing import chunks, mix, shingle_sets, slices
 from vitae.llm.tables import written
 
 #: With 32 bands of 4 registers, a pair at similarity 0.8 shares none with probability 5e-8.
@@ -59,9 +59,9 @@ def set_sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _sketch(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             at = 0
-            for texts in chunks((t or "").encode() for t in batch.column("text").to_pylist()):
+            for texts in chunks(((t or "").encode() for t in batch.column("text").to_pylist()), 1 << 19):
                 hashes, bounds = shingle_sets(texts, words)
                 registers = set_sketches(hashes, bounds)
                 sums = [np.r_[np.uint64(0), np.cumsum(h)] for h in (hashes, mix(hashes ^ np.uint64(0xABCD)))]
@@ -124,7 +124,7 @@ def _likely(least: float):
 def _confirmed(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot, pivot_set = None, None
-        for batch in batches:
+        for batch in slices(batches):
             keep, rows = [], zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist(), strict=True)
             for a, b in rows:
                 if a != pivot:
@@ -165,7 +165,7 @@ def _differences(words: int, least: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, None
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for home, doc, place, text_home, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if home != hub:
@@ -204,17 +204,23 @@ def _meetings(groups: DataFrame, texts: DataFrame, words: int, percent: int) ->
     # Shortened hashes can only add a meeting, never lose one.
     short = F.transform("elements", lambda e: F.shiftright(e, 32).cast("int"))
     rest = (F.array_size("elements") - F.col("take")).alias("rest")
-    single = rows.select("home", "doc_id", "place", "kind", "linked", "offers", rest, F.explode(short).alias("element"))
+    # A pair is similar if it shares this many elements, halved and summed over both.
+    needed_share = (F.array_size("elements") * (100 + percent) - F.col("size") * (100 - percent)).alias("needs")
+    single = rows.select("home", "doc_id", "place", "kind", "linked", "offers", rest, needed_share, F.explode(short).alias("element"))
     counts = single.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Elements of one document alone are its rarest, so all others can be ranked from the common end.
     common = Window.partitionBy("home", "doc_id", "kind").orderBy(F.desc("n"), F.desc("element"))
-    ranked = single.join(counts, key).withColumn("first", F.row_number().over(common) > F.col("rest"))
+    ranked = single.join(counts, key).withColumn("left", F.row_number().over(common)).withColumn("first", F.expr("left > rest"))
     ranked = written(ranked.drop("n", "rest"), "ranked")
-    offered = ranked.where("offers and first").select(*key, "linked", F.col("doc_id").alias("a"), F.col("place").alias("place_a"))
+    offered = ranked.where("offers and first").select(
+        *key, "linked", F.col("doc_id").alias("a"), F.col("place").alias("place_a"), F.col("left").alias("left_a"), F.col("needs").alias("needs_a")
+    )
     looking = ranked.where("place <> home and not linked")
     to_linked = looking.where("kind = 'difference' and offers").withColumn("linked", F.lit(True))
-    looking = looking.where("first").union(to_linked).select(*key, "linked", F.col("doc_id").alias("b"), "place")
-    met = offered.join(looking, [*key, "linked"]).where("place_a <> place")
+    looking = looking.where("first").union(to_linked).select(*key, "linked", F.col("doc_id").alias("b"), "place", "left", "needs")
+    # From the rarest element that a pair shares, it shares no more than either side has left.
+    enough = f"2 * {100 + percent} * least(left_a, left) >= needs_a + needs"
+    met = offered.join(looking, [*key, "linked"]).where(f"place_a <> place and {enough}")
     met = met.select("home", "kind", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     met = written(met.distinct(), "meetings")
     for name in "ab":

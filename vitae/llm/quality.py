@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitae.llm.hashing import slices
+
 TEXT_FEATURES, META_FEATURES = 8192, 1024
 #: Together with the trigrams, these fill 16 bits.
 WORD_FEATURES = 65536 - TEXT_FEATURES
@@ -139,7 +141,7 @@ def co_train(models: list[LogisticView], views: list[tuple[list, list]], labels:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows = []
         for doc in batch.to_pylist():
             at, values = wording_view(doc["text"])
@@ -204,7 +206,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Dat
         return scores, 1 / (1 + np.exp(-np.clip(scores @ weights[:2] + weights[2], -30, 30)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             of = {c: batch.column(c).to_pylist() for c in COLUMNS[1:]}
             metadata = [metadata_view(*m) for m in zip(of["source"], of["lang"], of["n_chars"], strict=True)]
             kept, toxic = np.ones(len(metadata), bool), np.zeros(len(metadata), bool)
