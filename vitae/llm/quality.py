@@ -26,6 +26,8 @@ WORD_FEATURES = 65536 - TEXT_FEATURES
 #: Bytes of the shortest and the longest word beginning.
 SHORTEST, LONGEST = 3, 10
 IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: Features summed at a time while fitting.
+PART = 1 << 20
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -80,15 +82,19 @@ class LogisticView:
 
     def fit(self, rows: list, labels: np.ndarray, steps: int = 80) -> LogisticView:
         at, values = (np.concatenate(part) for part in zip(*rows, strict=True))
-        row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-        scale = self._contrast(at, values, labels[row], labels) if self.contrast else None
+        values = values.astype(np.float32)
+        row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) for r in rows])
+        # Features are summed in parts, so that few of them need wide numbers at a time.
+        parts = [slice(k, k + PART) for k in range(0, len(at), PART)]
+        scale = self._contrast(at, values, row, labels, parts) if self.contrast else None
         if scale is not None:
-            values = values * scale[at]
+            for p in parts:
+                values[p] *= scale[at[p]]
         self.weights, self.bias, seen, seen_bias = np.zeros_like(self.weights), 0.0, 1e-6, 1e-6
         for _ in range(steps):
-            score = np.bincount(row, values * self.weights[at], len(rows)) + self.bias
+            score = sum(np.bincount(row[p], values[p] * self.weights[at[p]], len(rows)) for p in parts) + self.bias
             miss = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels
-            slope = np.bincount(at, values * miss[row], len(self.weights)) / len(rows) + 1e-6 * self.weights
+            slope = sum(np.bincount(at[p], values[p] * miss[row[p]], len(self.weights)) for p in parts) / len(rows) + 1e-6 * self.weights
             seen, seen_bias = seen * 0.9 + slope**2 * 0.1 + 1e-12, seen_bias * 0.9 + miss.mean() ** 2 * 0.1
             self.weights -= 0.3 * slope / np.sqrt(seen)
             self.bias -= 0.05 * miss.mean() / np.sqrt(seen_bias)
@@ -96,9 +102,9 @@ class LogisticView:
             self.weights *= scale
         return self
 
-    def _contrast(self, at: np.ndarray, values: np.ndarray, label: np.ndarray, labels: np.ndarray, prior: float = 25.0) -> np.ndarray:
+    def _contrast(self, at: np.ndarray, values: np.ndarray, row: np.ndarray, labels: np.ndarray, parts: list[slice], prior: float = 25.0) -> np.ndarray:
         """Log ratio of each feature's mean share in both classes, smoothed by ``prior`` average documents."""
-        shares = [np.bincount(at, values**2 * (label == k), len(self.weights)) for k in (0, 1)]
+        shares = [sum(np.bincount(at[p], values[p] ** 2 * (labels[row[p]] == k), len(self.weights)) for p in parts) for k in (0, 1)]
         usual = sum(shares) / len(labels) + 1e-9
         none, some = (np.log((s + prior * usual) / ((labels == k).sum() + prior)) for k, s in enumerate(shares))
         return some - none
