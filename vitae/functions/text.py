@@ -9,7 +9,7 @@ from vitae.functions._col import as_col
 EDGE_WHITE_SPACE = r"(?U)^\s+|\s+\z"
 
 # A word is a maximal run of Unicode letters or digits.
-WORD_REGEX = r"[\p{L}\p{N}]+"
+WORD_REGEX = r"[\p{L}\p{Nd}]+"
 
 
 def strip_unicode(c) -> Column:

@@ -3,4 +3,4 @@ SELECT person_id, job_pos, company_name FROM (SELECT d.*, CAST(i AS INTEGER) AS
            experiences[i].date_from AS date_from, experiences[i].date_to AS date_to
     FROM (SELECT * EXCLUDE (experiences), experiences,
                  unnest(generate_series(1, len(experiences))) AS i FROM snapshot_docs WHERE len(experiences) > 0) d)
-WHERE company_name IS NOT NULL AND list_has_any(regexp_extract_all(lower(company_name), '[\p{L}\p{N}]+'), regexp_extract_all(lower('systems'), '[\p{L}\p{N}]+'))
+WHERE company_name IS NOT NULL AND list_has_any(regexp_extract_all(lower(company_name), '[\p{L}\p{Nd}]+'), regexp_extract_all(lower('systems'), '[\p{L}\p{Nd}]+'))

@@ -162,6 +162,12 @@ def person_snapshot(versions: DataFrame) -> DataFrame:
     )
 
 
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """One stored document per person: the newest by ``last_update``, one without a day last."""
+    doc = F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS])
+    return docs.groupBy("person_id").agg(F.max_by(doc, F.struct(F.col("last_update").isNotNull(), "last_update")).alias("_doc")).select("_doc.*")
+
+
 def snapshot_from_events(events: DataFrame, as_of=None) -> DataFrame:
     """Current documents straight from events."""
     return person_snapshot(merge_person_versions(events.filter(F.col("person_id").isNotNull()), as_of))

@@ -389,7 +389,11 @@ def snapshot_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log with each person's newest day only, written as a new version."""
+    """The event log with each person's newest day only, written as a new version.
+
+    The stored documents are written anew too, one for each person: the newest.
+    """
+    write_version(snapshot.newest_documents(_docs(spark, data_dir)), fresh_path(spark, "people_snapshot"))
     return _versioned(spark, snapshot.newest_day_events(tables.event_log(spark, data_dir)), "event_log")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitae.functions.dates import iso_day, period_of
 from vitae.functions.json import is_json_object, json_type
@@ -155,25 +156,28 @@ def _monthly_docs(stored: DataFrame, index: str) -> DataFrame:
     return docs.filter(is_json_object("body"))
 
 
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A VARIANT value read as ``kind``, element by element; another JSON type gives null."""
+    name = json_type(value)
+    if isinstance(kind, T.ArrayType):
+        elements = F.when(name.startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+        return F.transform(elements, lambda e: _typed(e, kind.elementType))
+    if isinstance(kind, T.StructType):
+        fields = [_typed(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(name.startswith("OBJECT"), F.struct(*fields))
+    wanted = "STRING" if isinstance(kind, T.StringType) else "BIGINT"
+    return F.when(name == wanted, F.try_variant_get(value, "$", kind.simpleString()))
+
+
 def report_reload(stored: DataFrame) -> DataFrame:
     """Stored monthly report documents read back with the report schema.
 
-    Scalar fields are kept only when they are JSON strings; list fields are
-    read with their declared element types.
+    Every value is kept only if it has its declared JSON type, also inside the
+    lists: a number in place of a skill gives a null skill beside its count.
     """
     docs = _monthly_docs(stored, MONTHLY_INDEX)
-    ddl = ", ".join(
-        f"`{f.name}` {'VARIANT' if f.dataType.typeName() == 'string' else f.dataType.simpleString()}"
-        for f in MONTHLY_REPORT.fields
-    )
-    parsed = docs.select("doc_id", F.from_json("body", ddl).alias("_r"))
-    cols = []
-    for f in MONTHLY_REPORT.fields:
-        v = F.col(f"_r.{f.name}")
-        if f.dataType.typeName() == "string":
-            v = F.when(json_type(v) == "STRING", F.variant_get(v, "$", "string"))
-        cols.append(v.alias(f.name))
-    return parsed.select("doc_id", *cols)
+    parsed = docs.select("doc_id", F.from_json("body", ", ".join(f"`{f.name}` VARIANT" for f in MONTHLY_REPORT.fields)).alias("_r"))
+    return parsed.select("doc_id", *[_typed(F.col(f"_r.{f.name}"), f.dataType).alias(f.name) for f in MONTHLY_REPORT.fields])
 
 
 def monthly_lookup(stored: DataFrame, month=None, size=None) -> DataFrame:
