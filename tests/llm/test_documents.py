@@ -115,6 +115,12 @@ def test_windows_of_frequent_keys_are_counted_one_by_one(spark, texts, monkeypat
     assert usual == {r.doc_id: r.n_removed for r in repeats.remove_repeats(table(spark, texts), 400).collect()}
 
 
+def test_long_texts_are_cut_into_overlapping_pieces(spark, texts, monkeypatch):
+    usual = {r.doc_id: (r.n_removed, r.kept) for r in repeats.remove_repeats(table(spark, texts), 400).collect()}
+    monkeypatch.setattr(repeats, "PIECE", 150)
+    assert usual == {r.doc_id: (r.n_removed, r.kept) for r in repeats.remove_repeats(table(spark, texts), 400).collect()}
+
+
 def test_source_mix(spark, texts):
     found = mixing.mix_sources(table(spark, texts * 20)).collect()
     assert len(found) == 20 * len(texts)

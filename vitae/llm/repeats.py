@@ -3,10 +3,11 @@
 Every window of ``length`` bytes belongs to the smallest hash of the short
 strings in it, so equal windows meet under one key. Neighbouring windows with
 the same key form a segment. Segments that are equal as a whole settle their
-windows by counting. The others, such as the edges of a repeated passage, go
-by key into run-length compressed Burrows-Wheeler indexes: matches between
-neighbours in suffix order are stored only where the transform starts or ends
-a run, and the matching statistics of all other positions follow from these.
+windows by counting. Of the others, those that share enough bytes around the
+key with another segment, such as the edges of a repeated passage, go by key
+into run-length compressed Burrows-Wheeler indexes: matches between neighbours
+in suffix order are stored only where the transform starts or ends a run, and
+the matching statistics of all other positions follow from these.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitae.llm.hashing import RangeHashes, chunks
+from vitae.llm.hashing import RangeHashes, chunks, slices
 from vitae.llm.tables import written
 
 GRAM = 48
 #: Bytes that one index holds, and segments of one key that may share it.
 INDEX_BYTES, INDEX_SEGMENTS = 1 << 21, 2000
+#: Windows of a long text that are hashed at a time.
+PIECE = 1 << 20
 
 
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,19 +41,22 @@ def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
-    """Segments of window starts with a common key: ``text, first, last, key, digest, inner``.
+    """Segments of window starts with a common key: ``text, first, last, key, digest, before, after, inner``.
 
     ``first`` and ``last`` are byte offsets in the text of number ``text``;
     the segment's windows cover ``first`` up to ``last + length``. ``inner``
     tells whether the smallest hash occurs at several places of the segment,
-    without which no two of its own windows can be equal.
+    without which no two of its own windows can be equal. A window reaches far
+    to one side of its key at least, so windows of two segments can only be
+    equal if the segments share ``before``, the hash of the key and the bytes
+    that precede it, or ``after``; either is 0 where the segment ends earlier.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     offsets = np.r_[0, np.cumsum(sizes)]
     counts = np.maximum(sizes - length + 1, 0)
     if not counts.sum():
-        return {k: np.zeros(0, np.int64) for k in ("text", "first", "last", "key", "digest", "inner")}
+        return {k: np.zeros(0, np.int64) for k in ("text", "first", "last", "key", "digest", "before", "after", "inner")}
     width = length - GRAM + 1
     hashes = RangeHashes(data)
     grams = hashes.of_all(GRAM)
@@ -68,12 +74,20 @@ def segments(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     new |= (np.arange(len(text)) - run) % width == 0
     first = np.flatnonzero(new)
     last = np.r_[first[1:], len(text)] - 1
+    side, place = (length - GRAM + 1) // 2, left[first]
+    before, after = np.zeros(len(first), np.uint64), np.zeros(len(first), np.uint64)
+    fits = place - side >= start[first]
+    before[fits] = hashes.of(place[fits] - side, place[fits] + GRAM)
+    fits = place + GRAM + side <= start[last] + length
+    after[fits] = hashes.of(place[fits], place[fits] + GRAM + side)
     return {
         "text": text[first],
         "first": start[first] - offsets[text[first]],
         "last": start[last] - offsets[text[first]],
         "key": keys[first].view(np.int64),
         "digest": hashes.of(start[first], start[last] + length).view(np.int64),
+        "before": before.view(np.int64),
+        "after": after.view(np.int64),
         "inner": np.logical_or.reduceat((left != right) | (left != left[run]), first),
     }
 
@@ -139,17 +153,27 @@ class RunLengthIndex:
         return found
 
 
-def _find_segments(length: int):
+def _find_segments(length: int, piece_size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in chunks((t or "").encode() for t in batch.column("text").to_pylist()):
+        for batch in slices(batches):
+            row, offset, pieces = [], [], []
+            for k, text in enumerate(batch.column("text").to_pylist()):
+                data = (text or "").encode()
+                # Neighbouring pieces overlap, so that each window lies in exactly one.
+                for start in range(0, max(len(data) - length + 1, 0), piece_size):
+                    row.append(k)
+                    offset.append(start)
+                    pieces.append(data[start : start + piece_size + length - 1])
+            row, offset, done = np.array(row, np.int64), np.array(offset, np.int64), 0
+            for texts in chunks(pieces):
                 found = segments(texts, length)
-                rows = pa.array(found["text"] + done)
-                ids = [batch.column(c).take(rows) for c in ("doc_id", "version")]
+                piece = found["text"] + done
+                found["first"], found["last"] = found["first"] + offset[piece], found["last"] + offset[piece]
+                ids = [batch.column(c).take(pa.array(row[piece])) for c in ("doc_id", "version")]
+                names = ["first", "last", "key", "digest", "before", "after"]
                 yield pa.RecordBatch.from_arrays(
-                    [*ids, *(pa.array(found[c]) for c in ("first", "last", "key", "digest")), pa.array(found["inner"], pa.bool_())],
-                    ["doc_id", "version", "first", "last", "key", "digest", "inner"],
+                    [*ids, *(pa.array(found[c]) for c in names), pa.array(found["inner"], pa.bool_())],
+                    ["doc_id", "version", *names, "inner"],
                 )
                 done += len(texts)
 
@@ -268,15 +292,23 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
     places = "doc_id long, version long, first long, last long"
-    found = written(docs.mapInArrow(_find_segments(length), f"{places}, key long, digest long, inner boolean"), "segments")
+    found = written(docs.mapInArrow(_find_segments(length, PIECE), f"{places}, key long, digest long, before long, after long, inner boolean"), "segments")
     first = F.min(F.struct("doc_id", "version", "first", "last")).alias("at")
-    alike = written(found.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner"), first), "distinct-segments")
+    sides = [F.min(c).alias(c) for c in ("before", "after")]
+    alike = written(found.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner"), first, *sides), "distinct-segments")
     whole = found.join(alike.where("n > 1").select("key", "digest"), ["key", "digest"])
     spans = whole.select("doc_id", "version", "first", (F.col("last") + length).alias("end"))
 
     # Different segments under one key may share some of their windows, and so may parts of one segment.
-    mixed = alike.groupBy("key").agg(F.count(F.lit(1)).alias("segments"), F.max("inner").alias("any_inner"))
-    mixed = mixed.where("segments > 1 or any_inner")
+    around = alike.select("key", "digest", F.explode(F.array("before", "after")).alias("side")).where("side != 0")
+    shared = around.groupBy("side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    meeting = around.join(shared, "side", "left_semi").select("key", "digest")
+    # A key at several places of a segment has more sides than the two that were compared.
+    inner = alike.where("inner").select("key").distinct()
+    meeting = meeting.union(alike.join(inner, "key", "left_semi").select("key", "digest")).distinct()
+    alike = written(alike.join(meeting, ["key", "digest"], "left_semi"), "meeting-segments")
+    mixed = alike.groupBy("key").agg(F.count(F.lit(1)).alias("segments"), F.max("inner").alias("any_inner"), F.min("n").alias("rarest"))
+    mixed = mixed.where("rarest = 1 and (segments > 1 or any_inner)")
     parts = alike.join(mixed, "key").select(
         "at.doc_id", "at.version",
         F.struct("key", (F.col("n") == 1).alias("once"), (F.col("segments") > INDEX_SEGMENTS).alias("many"), "at.first", "at.last").alias("part"),
