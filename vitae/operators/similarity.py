@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vitae.functions.hashing import NUM_HASHES, minhash_signature
 from vitae.operators.events import latest_state
+from vitae.operators.ordering import global_positions
 from vitae.session import materialize
 
 KINDS = ("skills", "companies")
@@ -55,19 +56,33 @@ def item_sets_of_latest(latest: DataFrame, by=("month",)) -> DataFrame:
 
 
 def item_vocabulary(sets: DataFrame, by=("month",)) -> DataFrame:
-    """Distinct items per group and kind with a dense 0-based index in code-point order."""
-    by = list(by)
-    items = sets.select(*by, "kind", F.explode("items").alias("item")).distinct()
-    window = Window.partitionBy(*by, "kind").orderBy("item")
-    return items.withColumn("idx", (F.row_number().over(window) - 1).cast("int"))
+    """Distinct items per group and kind with a dense 0-based index in code-point order.
 
+    All items are range-sorted together and counted from the first one of their
+    group, so no task has to hold a group's whole vocabulary.
+    """
+    keys = [*by, "kind"]
+    items = sets.select(*keys, F.explode("items").alias("item")).distinct()
+    placed = global_positions(items, [*keys, "item"], "_place")
+    firsts = placed.groupBy(*keys).agg(F.min("_place").alias("_first"))
+    return placed.join(firsts, keys).select(*keys, "item", (F.col("_place") - F.col("_first")).cast("int").alias("idx"))
 
-def multi_hot_features(sets: DataFrame, vocabulary: DataFrame, by=("month",)) -> DataFrame:
-    """Each set as a binary sparse vector: vocabulary ``size`` and sorted ``indices``."""
-    by = list(by)
+
+def multi_hot_features(sets: DataFrame, vocabulary: DataFrame, by=("month",), common: int = 1000) -> DataFrame:
+    """Each set as a binary sparse vector: vocabulary ``size`` and sorted ``indices``.
+
+    The ``common`` most frequent items of all groups are looked up in a broadcast
+    table of that many rows. Any other item occurs in at most one of ``common``
+    rows, so the shuffle by item has no hot keys.
+    """
     keys = [*by, "kind"]
     exploded = sets.select(*keys, "person_id", F.explode("items").alias("item"))
-    indexed = exploded.join(vocabulary, [*keys, "item"])
+    counts = exploded.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("_n"))
+    most = counts.orderBy(F.desc("_n"), *keys, "item").limit(common).drop("_n")
+    known = vocabulary.join(F.broadcast(most), [*keys, "item"])
+    looked_up = exploded.join(F.broadcast(known), [*keys, "item"], "left")
+    others = looked_up.filter(F.col("idx").isNull()).drop("idx").join(vocabulary, [*keys, "item"])
+    indexed = looked_up.filter(F.col("idx").isNotNull()).unionByName(others)
     indices = indexed.groupBy(*keys, "person_id").agg(F.sort_array(F.collect_list("idx")).alias("indices"))
     sizes = vocabulary.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("size"))
     return indices.join(sizes, keys).select(*keys, "person_id", "size", "indices")

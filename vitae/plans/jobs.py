@@ -22,7 +22,7 @@ from vitae.operators import counts, events as ev, publish, quality, ranking, sea
 from vitae.operators.sketch import count_min_estimates
 from vitae.plans import reports, store
 from vitae.schemas import MONTHLY_INDEX, SNAPSHOT_COLUMNS, YEARLY_INDEX, YEARLY_REPORT
-from vitae.session import fresh_path
+from vitae.session import fresh_path, materialize
 from vitae.sinks.tables import read_keyed_partitions, write_keyed_partitions, write_version
 from vitae.sources import dumps as dump_source
 from vitae.sources import messages as msg
@@ -175,7 +175,7 @@ def item_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_hot_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sets = _month_sets(spark, data_dir)
+    sets = materialize(_month_sets(spark, data_dir))
     vocab = similarity.item_vocabulary(sets, ["month"])
     return similarity.multi_hot_features(sets, vocab, ["month"])
 
