@@ -56,3 +56,32 @@ def test_languages(spark):
     assert (found[1], found[2], found[3]) == ("en", "de", "de") and len(found) == 4
     assert language.identify_languages(pages, docs.limit(0)).count() == 4
     assert language.identify_languages(pages.limit(0), docs).count() == 0
+
+
+def test_every_labelled_language_counts(spark):
+    """Made-up languages, the rarest last, each with one word of its own."""
+    names = [f"l{k:03d}" for k in range(230)]
+    words = ["".join(chr(97 + k // 26**i % 26) for i in range(2)) * 3 for k in range(230)]
+    docs = spark.createDataFrame([(n, f"{w} " * (300 - k)) for k, (n, w) in enumerate(zip(names, words, strict=True))], "lang string, text string")
+    pages = spark.createDataFrame([(k, f"http://h{k}.net/", f"<p>{words[k] + ' '}{(words[k] + ' ') * 30}") for k in (0, 100, 229)], "page_id long, url string, html string")
+    assert {r.page_id: r.language for r in language.identify_languages(pages, docs).collect()} == {k: names[k] for k in (0, 100, 229)}
+
+
+def test_language_evidence_leaves_out_the_page_itself(spark):
+    docs = spark.createDataFrame([("en", "the cat and the dog " * 20), ("de", "der hund und die katze " * 20)], "lang string, text string")
+    html = ["<!--" + "x" * 5000 + "--><html lang='de'><p>die katze und der hund", "<html lang=de><p>die katze und der hund", "<html lang=en><p>the dog and the cat"]
+    pages = spark.createDataFrame([(k, f"http://a{k}.s{k}/", h) for k, h in enumerate(html)], "page_id long, url string, html string")
+    found = {r.page_id: r for r in language.identify_languages(pages, docs).collect()}
+    assert [found[k].declared for k in range(3)] == ["de", "de", "en"]
+    # By hand: only the two German pages tell about each other, through the declared language.
+    languages, shares = language.text_model(docs)
+    chances = []
+    for text in ("die katze und der hund",) * 2 + ("the dog and the cat",):
+        grams = language.trigrams(text)
+        score = shares[:, grams].astype(float).mean(axis=1) * len(grams) / 3
+        chances.append(np.exp(score - score.max()) / np.exp(score - score.max()).sum())
+    overall = (sum(chances) + 1) / (3 + len(languages))
+    for k, others in enumerate((chances[1], chances[0], 0 * chances[0])):
+        declared = (others + 5 * overall) / (others.sum() + 5)
+        joint = chances[k] * overall * declared * overall / overall**2
+        assert abs(found[k].confidence - (joint / joint.sum()).max()) < 1e-4

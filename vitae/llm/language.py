@@ -21,6 +21,8 @@ from vitae.llm.tables import written
 from vitae.llm.url_filter import host_and_path
 
 BUCKETS = 8192
+#: Groups of pages that tend to share a language.
+LEVELS = ("declared", "suffix", "domain", "host")
 HIDDEN = re.compile(r"<(script|style|nav|head|footer)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
 TAG = re.compile(r"<[^<>]*>|&#?\w+;")
 DECLARED = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})", re.IGNORECASE)
@@ -44,19 +46,19 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(counts[at])], ["lang", "bucket", "n"])
 
 
-def text_model(docs: DataFrame, max_languages: int = 200) -> tuple[list[str], np.ndarray]:
-    """The languages of labelled texts and their log trigram shares, from all texts.
+def text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All languages of labelled texts and their log trigram shares, from all texts.
 
-    Beyond ``max_languages``, the languages with the fewest trigrams are left out.
+    The shares take 32 KB per language, however many texts there are.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = written(known.mapInArrow(_count_trigrams, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "trigrams")
-    largest = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(max_languages)
-    languages = sorted(r.lang for r in largest.collect())
-    table = np.full((len(languages), BUCKETS), 0.5)
-    for r in counts.where(F.col("lang").isin(languages)).toLocalIterator():
-        table[languages.index(r.lang), r.bucket] += r.n
-    return languages, np.log(table / table.sum(axis=1, keepdims=True))
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    row = {lang: k for k, lang in enumerate(languages)}
+    table = np.full((len(languages), BUCKETS), 0.5, np.float32)
+    for r in counts.toLocalIterator():
+        table[row[r.lang], r.bucket] += r.n
+    return languages, np.log(table / table.sum(axis=1, keepdims=True, dtype=np.float64)).astype(np.float32)
 
 
 def _judge_texts(shares: np.ndarray):
@@ -65,14 +67,15 @@ def _judge_texts(shares: np.ndarray):
             declared, chances = [], []
             for html in batch.column("html").to_pylist():
                 html = html or ""
-                found = DECLARED.search(html, 0, 4096)
+                found = DECLARED.search(html)
                 declared.append(found[1].lower() if found else None)
                 text = " ".join(TAG.sub(" ", HIDDEN.sub(" ", html)).split())
                 score = np.zeros(len(shares))
                 if len(text) > 2:
                     grams = trigrams(text)
                     # Neighbouring trigrams overlap, so a long text counts as at most 60 independent ones.
-                    score = shares[:, grams].mean(axis=1) * min(len(grams) / 3, 60)
+                    used = np.bincount(grams, minlength=BUCKETS) / len(grams)
+                    score = (shares @ used.astype(np.float32)).astype(np.float64) * min(len(grams) / 3, 60)
                 chance = np.exp(score - score.max())
                 chances.append(chance / chance.sum())
             columns = [batch.column("page_id"), batch.column("host"), pa.array(declared, pa.string()), pa.array(chances, pa.list_(pa.float64()))]
@@ -103,31 +106,34 @@ def identify_languages(pages: DataFrame, docs: DataFrame, strength: float = 5.0)
         "domain": F.substring_index("host", ".", -2),
     })
     read = written(read, "page-languages")
-    each = range(len(languages))
-    sums = F.array(*[F.sum(F.col("chances")[i]) for i in each])
-    overall = read.agg(sums.alias("s")).first().s
-    if overall[0] is None:
-        overall = [1.0] * len(languages)
-    overall = F.array(*[F.lit((s + 1) / (sum(overall) + len(languages))) for s in overall])
+    # Every group's sum of chances by language, in one pass over the pages.
+    groups = F.explode(F.array(*[F.struct(F.lit(c).alias("level"), F.col(c).alias("name")) for c in ("all", *LEVELS)])).alias("group")
+    counted = read.withColumn("all", F.lit("")).select(groups, "chances").select("group", F.posexplode("chances").alias("at", "chance"))
+    sums = counted.groupBy("group", "at").agg(F.sum("chance").alias("chance"))
+    sums = sums.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("at", "chance")))["chance"].alias("sums"))
+    sums = written(sums.select("group.*", "sums"), "language-sums")
+    found = sums.where("level = 'all'").first()
+    total = np.array(found.sums if found else np.ones(len(languages))) + 1
+    overall = F.lit((total / total.sum()).tolist())
 
     def smoothed(own, around):
         total = F.aggregate(own, F.lit(0.0), lambda t, x: t + x) + strength
         return F.zip_with(own, around, lambda x, p: (x + strength * p) / total)
 
-    for level in ("declared", "suffix", "domain", "host"):
-        read = read.join(read.groupBy(level).agg(sums.alias(f"{level}_sums")), level)
-    # A page's own text does not count twice.
-    others = F.zip_with("host_sums", "chances", lambda x, own: F.greatest(x - own, F.lit(0.0)))
-    priors = smoothed(others, smoothed(F.col("domain_sums"), overall))
-    evidence = [F.col("chances"), priors, smoothed(F.col("declared_sums"), overall), smoothed(F.col("suffix_sums"), overall)]
+    for level in LEVELS:
+        read = read.join(sums.where(F.col("level") == level).select(F.col("name").alias(level), F.col("sums").alias(f"{level}_sums")), level)
+        # A page's own text does not count twice.
+        others = F.zip_with(f"{level}_sums", "chances", lambda x, own: F.greatest(x - own, F.lit(0.0)))
+        read = read.withColumn(f"{level}_sums", others)
+    priors = smoothed(F.col("host_sums"), smoothed(F.col("domain_sums"), overall))
     # Declared language and suffix count by how far they shift the overall shares.
-    scores = F.array(*[
-        sum((F.log(e[i] + 1e-12) for e in evidence), F.lit(0.0)) - 2 * F.log(overall[i]) for i in each
-    ])
+    scores = F.transform(overall, lambda p: -2 * F.log(p))
+    for evidence in (F.col("chances"), priors, smoothed(F.col("declared_sums"), overall), smoothed(F.col("suffix_sums"), overall)):
+        scores = F.zip_with(scores, evidence, lambda s, e: s + F.log(e + 1e-12))
     read = read.withColumn("scores", scores)
     best = F.array_max("scores")
     weight = F.aggregate("scores", F.lit(0.0), lambda t, x: t + F.exp(x - best))
-    names = F.array(*map(F.lit, languages))
+    names = F.lit(languages)
     return read.select(
         "page_id", "host", F.nullif("declared", F.lit("")).alias("declared"),
         F.element_at(names, F.array_position("chances", F.array_max("chances")).cast("int")).alias("text_language"),
