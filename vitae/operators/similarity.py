@@ -9,11 +9,11 @@ Scale notes:
 
 * Identical sets are collapsed first. People sharing a set are each other's
   best peers (Jaccard 1), so only one representative per distinct set (its
-  smallest member) enters the pair join. A set held by a third of all people
-  costs one row, not a quadratic block of pairs.
-* A pair sharing several MinHash positions is kept only at its first shared
-  position, decided inside the joined row, so no shuffle is spent on
-  de-duplication.
+  smallest member) is compared with others.
+* Nearest peers never make a row per pair: blocks of sets meet inside tasks
+  (see :mod:`vitae.operators.set_blocks`). Only ``similar_pairs`` returns pairs.
+  It keeps a pair that shares several MinHash positions at the first one,
+  decided inside the joined row, so no shuffle is spent on de-duplication.
 * Best-peer selection is a ``min`` over ``(-score, id)`` structs: a two-phase
   aggregate with map-side combining.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from vitae.functions.hashing import NUM_HASHES, minhash_signature
 from vitae.operators.events import latest_state
 from vitae.operators.ordering import global_positions
+from vitae.operators.set_blocks import nearest_sets
 from vitae.session import materialize
 
 KINDS = ("skills", "companies")
@@ -99,11 +100,11 @@ def jaccard(a, b) -> Column:
     return (shared / (F.array_size(a) + F.array_size(b) - shared)).cast("double")
 
 
-def _bucket_pairs(members: DataFrame, by, id_col: str, num_hashes: int) -> DataFrame:
-    """Ordered pairs of different ids sharing a MinHash value at one position, scored."""
+def similar_pairs(sets: DataFrame, by=("month",), num_hashes: int = NUM_HASHES) -> DataFrame:
+    """All ordered candidate pairs of different people sharing a MinHash value, with Jaccard."""
     keys = [*by, "kind"]
-    sig = members.select(
-        *keys, F.col(id_col).alias("person"), F.col("items"), minhash_signature("items", num_hashes).alias("sig")
+    sig = sets.select(
+        *keys, F.col("person_id").alias("person"), F.col("items"), minhash_signature("items", num_hashes).alias("sig")
     )
     left = sig.select("*", F.posexplode("sig").alias("pos", "h"))
     right = left.select(
@@ -116,11 +117,6 @@ def _bucket_pairs(members: DataFrame, by, id_col: str, num_hashes: int) -> DataF
     )
 
 
-def similar_pairs(sets: DataFrame, by=("month",), num_hashes: int = NUM_HASHES) -> DataFrame:
-    """All ordered candidate pairs of different people sharing a MinHash value, with Jaccard."""
-    return _bucket_pairs(sets, list(by), "person_id", num_hashes)
-
-
 def nearest_neighbour(pairs: DataFrame, by=("month",)) -> DataFrame:
     """Per (group, kind, person), the best-scoring other person; ties to the smallest id."""
     by = list(by)
@@ -134,26 +130,10 @@ def nearest_neighbour(pairs: DataFrame, by=("month",)) -> DataFrame:
     )
 
 
-def _shared_item_pairs(reps: DataFrame, by) -> DataFrame:
-    """Ordered pairs of representatives sharing at least one item, with exact Jaccard.
-
-    An inverted-index join on ``(group, kind, item)``; shared-item counts are
-    aggregated with map-side combining.
-    """
-    keys = [*by, "kind"]
-    occ = reps.select(*keys, "rep", F.array_size("items").alias("n"), F.explode("items").alias("item"))
-    other = occ.select(*keys, "item", F.col("rep").alias("other"), F.col("n").alias("other_n"))
-    joined = occ.join(other, [*keys, "item"]).filter(F.col("rep") != F.col("other"))
-    shared = joined.groupBy(*keys, "rep", "other", "n", "other_n").agg(F.count(F.lit(1)).alias("shared"))
-    score = (F.col("shared") / (F.col("n") + F.col("other_n") - F.col("shared"))).cast("double")
-    return shared.select(*keys, F.col("rep").alias("person"), "other", score.alias("jaccard"))
-
-
-def _nearest_via_sets(sets: DataFrame, by, candidates) -> DataFrame:
+def _nearest_via_sets(sets: DataFrame, by, num_hashes: int = 0) -> DataFrame:
     """Nearest peers computed on distinct sets, then spread back to every person.
 
-    ``candidates`` maps a frame of representatives ``(by, kind, rep, items)``
-    to scored pairs ``(by, kind, person, other, jaccard)`` between them.
+    With ``num_hashes``, only sets sharing a MinHash value at one position are peers.
     """
     keys = [*by, "kind"]
     sets = materialize(sets)
@@ -167,8 +147,8 @@ def _nearest_via_sets(sets: DataFrame, by, candidates) -> DataFrame:
         F.max("person_id").alias("second"),
         F.count(F.lit(1)).alias("_n"),
     )
-    reps = heads.select(*keys, "rep", "items")
-    best = nearest_neighbour(candidates(reps), by).select(
+    reps = heads.select(*keys, F.col("rep").alias("person"), "items")
+    best = nearest_neighbour(nearest_sets(reps, keys, num_hashes), by).select(
         *keys, F.col("person").alias("rep"), F.col("most_similar_person").alias("rep_best"), F.col("jaccard").alias("rep_score")
     )
     people = sets.join(heads, [*keys, "items"]).join(best, [*keys, "rep"], "left")
@@ -184,14 +164,12 @@ def _nearest_via_sets(sets: DataFrame, by, candidates) -> DataFrame:
 
 def minhash_nearest(sets: DataFrame, by=("month",), num_hashes: int = NUM_HASHES) -> DataFrame:
     """Best MinHash candidate per person: equals ``nearest_neighbour(similar_pairs(...))``."""
-    by = list(by)
-    return _nearest_via_sets(sets, by, lambda reps: _bucket_pairs(reps, by, "rep", num_hashes))
+    return _nearest_via_sets(sets, list(by), num_hashes)
 
 
 def exact_nearest(sets: DataFrame, by=("month",)) -> DataFrame:
     """Truly most similar peer per person among those sharing at least one item."""
-    by = list(by)
-    return _nearest_via_sets(sets, by, lambda reps: _shared_item_pairs(reps, by))
+    return _nearest_via_sets(sets, list(by))
 
 
 def similar_by(events: DataFrame, kind: str, by=("month",), num_hashes: int = NUM_HASHES) -> DataFrame:
@@ -213,7 +191,7 @@ def approx_nearest_by(events: DataFrame, kind: str, by=("month",), num_hashes: i
 
     Twenty hash positions (the report uses five) give, on the sample tables,
     about 98% of people a candidate and over 96% of them their best possible
-    score; only candidate pairs are ever scored.
+    score.
     """
     by = list(by)
     sets = item_sets(events, by).filter(F.col("kind") == kind)
