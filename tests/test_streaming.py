@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vitae.operators.counts import top_skills
 from vitae.operators.events import dated
 from vitae.operators.snapshot import newest_day_events, snapshot_from_events
+from vitae.plans import jobs
 from vitae.plans.reports import monthly_report, neighbour_edges, report_summary
 from vitae.schemas import MESSAGE
 from vitae.sources.messages import accepted_events
@@ -151,3 +152,20 @@ def test_open_jobs_keep_the_day_of_the_first_start(spark, tmp_path):
     assert streams.fixed_day(spark, layout) == dt.date(2024, 2, 29)
     assert streams.fixed_day(spark, streams.Layout(str(tmp_path / "new"))) == dt.date.today()
     assert streams.fixed_day(spark, layout, AS_OF) == AS_OF
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_topic_table_may_be_a_file_or_a_folder_of_files(spark, tmp_path, files):
+    # Made-up records.
+    rows = spark.range(6).select(
+        F.col("id").alias("msg_offset"), F.lit(0).alias("topic_partition"), F.lit("k").alias("msg_key"),
+        F.concat(F.lit("v"), "id").alias("msg_value"), F.current_timestamp().alias("broker_ts"),
+    )
+    table = tmp_path / "data" / "profile_messages.parquet"
+    written = table if files > 1 else tmp_path / "written"
+    rows.repartition(files).write.parquet(str(written))
+    if files == 1:
+        table.parent.mkdir()
+        table.write_bytes(next(written.glob("*.parquet")).read_bytes())
+    values = jobs.stream_source_job(spark, str(tmp_path / "data"))
+    assert sorted(r.json_str for r in values.collect()) == [f"v{i}" for i in range(6)]
