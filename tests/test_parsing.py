@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from vitae.plans import jobs
 from vitae.schemas import DUMP, EVENT, MESSAGE, RAW_EVENT
 from vitae.operators.publish import keyed_json_publish
 from vitae.sources import dumps, messages
@@ -102,3 +103,13 @@ def test_export_file_holds_exactly_one_array(spark):
     events, unreadable = scan_dumps(spark.createDataFrame(files, "file_name string, body string"))
     assert [(r.file_name, r.pos) for r in events.collect()] == [("c", 0)]
     assert {r.file_name for r in unreadable.collect()} == {"a", "d", "e"}
+
+
+def test_batch_report_parses_export_files_once(spark, tmp_path):
+    # Made-up export: one file with one event, one unreadable file.
+    body = '[{"person_id": "p", "last_update": "2024-01-02", "skills_after": ["go"], "companies": []}]'
+    rows = spark.createDataFrame([("a.json", body), ("b.json", "{")], "file_name string, body string")
+    rows.withColumn("exported_at", F.current_timestamp()).write.parquet(str(tmp_path / "profile_dumps.parquet"))
+    report = jobs.batch_monthly_report_job(spark, str(tmp_path))
+    assert "parse_json" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.month, r.best_person_in_month_by_skills) for r in report.collect()] == [("2024-01", "p")]

@@ -265,8 +265,9 @@ def batch_monthly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly reports from the export files; unreadable files go to a quarantine table."""
     events, quarantine = dump_source.scan_dumps(tables.dumps(spark, data_dir))
     quarantine.write.mode("errorifexists").parquet(fresh_path(spark, "dump_quarantine"))
-    ordered = events.select(F.struct("file_name", "pos").alias("event_seq"), *[c for c in events.columns if c not in ("file_name", "pos")])
-    return reports.monthly_report(ordered)
+    ordered = events.withColumn("event_seq", F.struct("file_name", "pos")).select(*EVENT_COLUMNS)
+    # The report reads its events several times, so the files are parsed into a table first.
+    return reports.monthly_report(materialize(ordered))
 
 
 def monthly_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ _EDGES = r"^\x{FEFF}?[ \t\r\n]+|^\x{FEFF}|[ \t\r\n]+$"
 def _array_elements(dumps: DataFrame) -> DataFrame:
     body = F.regexp_replace("body", _EDGES, "")
     value = single_json(body)
-    elements = F.when(json_type(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+    # A valid JSON text is an array if it starts like one; naming its whole type would read every event.
+    elements = F.when(body.startswith("["), F.try_variant_get(value, "$", "array<variant>"))
     return dumps.select("file_name", elements.alias("_elements"))
 
 
