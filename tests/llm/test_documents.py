@@ -85,6 +85,16 @@ def test_near_duplicates(spark, given, request):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_components_are_joined_by_one_pair(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = table(spark, [" ".join([*words, f"end{i}"]) for i in range(20)], first=1).select("doc_id", "text")
+    # All documents are similar; the first ten and the others are taken for two components.
+    groups = spark.createDataFrame([(1, i, 1 if i <= 10 else 11) for i in range(1, 21)], "home long, doc_id long, place long")
+    pairs = near_dedup._meetings(groups, docs, words=2, percent=80).collect()
+    assert len(pairs) == 1
+    assert min(pairs[0]) <= 10 < max(pairs[0])
+
+
 def test_repeated_bytes(spark, texts):
     data = [(t or "").encode() for t in texts]
     places = defaultdict(list)
