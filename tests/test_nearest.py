@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitae.functions.hashing import minhash_signature
 from vitae.operators.similarity import exact_nearest, minhash_nearest, nearest_neighbour
-from vitae.operators.set_blocks import nearest_sets
+from vitae.operators.set_blocks import _other_blocks, nearest_sets
 
 SCHEMA = "month string, kind string, person string, items array<string>"
 
@@ -53,5 +53,12 @@ def test_a_common_item_makes_no_pairs(spark, nearest):
     assert all(r.jaccard == 1 / 3 for r in found)
 
 
+def test_copies_of_a_block_do_not_grow_with_its_group(spark):
+    columns = [F.lit(None).alias(c) for c in ("people", "words", "codes", "sizes", "marks")]
+    for blocks, copies in ((3, 3), (50, 8)):
+        packed = spark.range(blocks).select(F.lit("2024-01").alias("month"), F.lit(blocks).alias("blocks"), F.col("id").cast("int").alias("block"), *columns)
+        assert _other_blocks(packed, ["month"]).count() == blocks * copies
+
+
 def test_an_empty_table_has_no_peers(spark):
     assert exact_nearest(spark.createDataFrame([], SCHEMA.replace("person", "person_id"))).count() == 0

@@ -3,7 +3,8 @@
 A group's sets are dealt into blocks of a few thousand. Each block meets every
 block of its group, and only the best peer of each set is kept, so no row is
 made for a pair. Memory is bounded by two blocks whatever the size of a group,
-and a common item costs no more than a rare one.
+and a common item costs no more than a rare one. Blocks that a task compares
+one after the other share one copy of the group, so the copies are few as well.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from vitae.functions.hashing import minhash_signature
 from vitae.session import materialize
 
 BLOCK_SETS = 8192
+#: A group's blocks are dealt to at most so many tasks, each of which gets a copy of the group.
+GROUP_TASKS = 8
 #: Cells of the table of items by sets that is held at a time.
 TABLE_CELLS = 1 << 26
 
@@ -129,6 +132,13 @@ def _compare(keys: list[str]):
     return run
 
 
+def _other_blocks(packed: DataFrame, keys: list[str]) -> DataFrame:
+    """Each block once for each part of its group that it is compared with."""
+    columns = ["block", "people", "words", "codes", "sizes", "marks"]
+    parts = F.sequence(F.lit(0), F.least("blocks", F.lit(GROUP_TASKS)) - 1)
+    return packed.select(*keys, *[F.col(c).alias(f"other_{c}") for c in columns], F.explode(parts).alias("part"))
+
+
 def nearest_sets(sets: DataFrame, keys: list[str], num_hashes: int = 0, block_sets: int = BLOCK_SETS) -> DataFrame:
     """``(keys, person, other, jaccard)``: the best peers of the sets ``(keys, person, items)`` of each group.
 
@@ -146,15 +156,10 @@ def nearest_sets(sets: DataFrame, keys: list[str], num_hashes: int = 0, block_se
     key_types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sets.select(*keys).schema)
     packed = materialize(grouped.mapInArrow(_pack, f"{key_types}, blocks int, block int, {PACKED}"))
 
-    columns = ["people", "words", "codes", "sizes", "marks"]
-    others = packed.select(
-        *keys,
-        F.col("block").alias("other_block"),
-        *[F.col(c).alias(f"other_{c}") for c in columns],
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-    )
     # A fixed number of partitions: the rows are few and large, and what they cost is not in their bytes.
-    tasks, place = 4 * spark.sparkContext.defaultParallelism, [*keys, "block"]
-    met = packed.drop("blocks").repartition(tasks, *place).hint("merge").join(others.repartition(tasks, *place), place)
+    tasks, place = 4 * spark.sparkContext.defaultParallelism, [*keys, "part"]
+    own = packed.withColumn("part", F.col("block") % GROUP_TASKS).drop("blocks")
+    # The merge join puts all rows of one block of the left side together.
+    met = own.repartition(tasks, *place).hint("merge").join(_other_blocks(packed, keys).repartition(tasks, *place), place)
     found = met.mapInArrow(_compare(keys), f"{key_types}, found array<struct<person string, other string, jaccard double>>")
     return found.select(*keys, F.inline("found"))
