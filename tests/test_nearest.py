@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitae.functions.hashing import minhash_signature
 from vitae.operators.similarity import exact_nearest, minhash_nearest, nearest_neighbour
 from vitae.operators.set_blocks import _other_blocks, nearest_sets
+from vitae.plans.reports import monthly_report
 
 SCHEMA = "month string, kind string, person string, items array<string>"
 
@@ -62,3 +63,13 @@ def test_copies_of_a_block_do_not_grow_with_its_group(spark):
 
 def test_an_empty_table_has_no_peers(spark):
     assert exact_nearest(spark.createDataFrame([], SCHEMA.replace("person", "person_id"))).count() == 0
+
+
+def test_a_report_searches_peers_once_for_both_lists(spark):
+    schema = "event_seq long, person_id string, last_update string, skills_after array<string>, companies array<struct<company_name string, date_from string, date_to string>>"
+    job = [("Made-up Labs", None, None)]
+    people = [(1, "a", "2024-01-02", ["x"], job), (2, "b", "2024-01-03", ["x"], []), (3, "c", "2024-01-04", [], job), (4, "d", "2024-02-01", ["x"], job)]
+    report = monthly_report(spark.createDataFrame(people, schema))
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    lists = {r.month: ([tuple(e) for e in r.similarity_by_skills], [tuple(e) for e in r.similarity_by_company]) for r in report.collect()}
+    assert lists == {"2024-01": ([("a", "b"), ("b", "a")], [("a", "c"), ("c", "a")]), "2024-02": ([], [])}

@@ -108,17 +108,21 @@ def neighbour_edges(events: DataFrame) -> DataFrame:
     return _edges(latest_state(by_month_and_year(events), ["period"]))
 
 
-def _neighbour_list(edges: DataFrame, kind: str, name: str) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("person", "most_similar_person")))
-    return edges.filter(F.col("kind") == kind).groupBy("period").agg(entries.alias(name))
+def _neighbour_lists(edges: DataFrame) -> DataFrame:
+    """Both similarity lists of each period from one pass, so that the peers are searched once."""
+
+    def entries(kind):
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("person", "most_similar_person"))))
+
+    return edges.groupBy("period").agg(
+        entries("companies").alias("similarity_by_company"), entries("skills").alias("similarity_by_skills")
+    )
 
 
 def nested_report(summary: DataFrame, edges: DataFrame, grain: str) -> DataFrame:
     """Report documents of one grain, with the edges of each period as its similarity lists."""
     schema = report_schema(grain)
-    report = summary.join(_neighbour_list(edges, "companies", "similarity_by_company"), "period", "left").join(
-        _neighbour_list(edges, "skills", "similarity_by_skills"), "period", "left"
-    )
+    report = summary.join(_neighbour_lists(edges), "period", "left")
     values = {
         grain: F.col("period"),
         f"best_person_in_{grain}_by_skills": F.col("best_person_by_skills"),
