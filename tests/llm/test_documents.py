@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitae.llm import bpe, exact_dedup, mixing, near_dedup, personal_data, quality, repeats
@@ -131,6 +132,20 @@ def test_long_texts_are_cut_into_overlapping_pieces(spark, texts, monkeypatch):
     assert usual == {r.doc_id: (r.n_removed, r.kept) for r in repeats.remove_repeats(table(spark, texts), 400).collect()}
 
 
+def test_indexes_fit_a_cache(monkeypatch):
+    # Random bytes stand for segments that share nothing.
+    rng, sizes, index = np.random.default_rng(4), [], repeats.RunLengthIndex
+    monkeypatch.setattr(repeats, "RunLengthIndex", lambda data, length: sizes.append(len(data)) or index(data, length))
+    rows = [
+        {"doc_id": k, "version": 0, "key": k // 2, "once": True, "first": 0, "last": 200, "bytes": rng.integers(97, 122, 600, np.uint8).tobytes()}
+        for k in range(1000)
+    ]
+    rows[501]["bytes"] = rows[500]["bytes"]
+    found = [r for batch in repeats._match_segments(400)([pa.RecordBatch.from_pylist(rows)]) for r in batch.to_pylist()]
+    assert found == [{"doc_id": k, "version": 0, "first": 0, "end": 600} for k in (500, 501)]
+    assert sum(sizes) == 601 * len(rows) and max(sizes) < 1 << 17
+
+
 def test_source_mix(spark, texts):
     found = mixing.mix_sources(table(spark, texts * 20)).collect()
     assert len(found) == 20 * len(texts)
