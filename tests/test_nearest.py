@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from vitae.functions.hashing import minhash_signature
 from vitae.operators.similarity import exact_nearest, minhash_nearest, nearest_neighbour
-from vitae.operators.set_blocks import _other_blocks, nearest_sets
+from vitae.operators.set_blocks import _other_blocks, best_peers, nearest_sets
 from vitae.plans.reports import monthly_report
 
 SCHEMA = "month string, kind string, person string, items array<string>"
@@ -54,6 +56,17 @@ def test_a_common_item_makes_no_pairs(spark, nearest):
     assert all(r.jaccard == 1 / 3 for r in found)
 
 
+def test_only_sets_as_good_as_the_known_peer_are_returned():
+    words, sizes, marks = pa.array(list("abcdef")), np.array([2, 2], "<i4"), np.zeros((2, 0), "<i8")
+    block = pa.array(["p", "q"]), words, np.array([0, 1, 2, 3], "<i4"), sizes, marks
+    # a+e and a+b+c+f are worse than, and as good as, half of a+b.
+    others = pa.array(["x", "y"]), words, np.array([0, 4, 0, 1, 2, 5], "<i4"), np.array([2, 4], "<i4"), marks
+    for known, expected in ((0.0, [0.5, 0.2]), (0.5, [0.5, 0.0]), (0.6, [0.0, 0.0])):
+        ((scores, peers),) = best_peers(block, others, False, np.full(2, known))
+        assert scores.tolist() == expected
+        assert known > 0.5 or peers[0].as_py() == "y"
+
+
 def test_copies_of_a_block_do_not_grow_with_its_group(spark):
     columns = [F.lit(None).alias(c) for c in ("people", "words", "codes", "sizes", "marks")]
     for blocks, copies in ((3, 3), (50, 8)):
